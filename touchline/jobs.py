@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import funnel as funnel_ops
 from touchline.operators import spend as spend_ops
 from touchline.operators import touches as touch_ops
-from touchline.plans import reports
+from touchline.plans import insights, quality, reports
 from touchline.sources.sinks import publish, table_location
 from touchline.sources.tables import Tables
 
@@ -139,3 +139,119 @@ def attributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return funnel_ops.conversion_lag(touch_ops.first_touch_per_campaign(t.sessions), t.leads)
+
+
+# --- extended reports ------------------------------------------------------------------
+
+
+def source_traffic_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.source_traffic_by_period(Tables(spark, data_dir).sessions)
+
+
+def channel_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.channel_daily_spend(Tables(spark, data_dir).ads())
+
+
+def campaign_profit_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.campaign_profit_full(t.sessions, t.leads, t.ads())
+
+
+def days_to_close_p90(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.days_to_close_p90(t.sessions, t.leads)
+
+
+def distinct_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.distinct_visitors_daily(Tables(spark, data_dir).sessions)
+
+
+def daily_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.daily_kpi_summary(t.sessions, t.leads, t.ads())
+
+
+def weekly_campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.weekly_campaign_performance(t.sessions, t.leads, t.ads())
+
+
+def rolling_7day_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.rolling_7day_roi(t.sessions, t.leads, t.ads())
+
+
+def new_vs_returning_visits_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.new_vs_returning_visits_daily(Tables(spark, data_dir).sessions)
+
+
+def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.hourly_traffic_profile(Tables(spark, data_dir).sessions)
+
+
+def campaign_spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.campaign_spend_pacing(Tables(spark, data_dir).ads())
+
+
+def campaign_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.campaign_cohort_revenue(t.sessions, t.leads)
+
+
+def campaign_daily_performance_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.campaign_daily_performance_normalized(t.sessions, t.leads, t.ads())
+
+
+def utm_spend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.utm_spend_coverage(t.sessions, t.ads())
+
+
+def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.landing_page_conversion(t.sessions, t.leads)
+
+
+# --- data quality ---------------------------------------------------------------------
+
+
+def sessions_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the deduplicated visits table and return it."""
+    t = Tables(spark, data_dir)
+    return publish(spark, quality.sessions_dedup(t.sessions), table_location(spark, "sessions_dedup", output_dir))
+
+
+def duplicate_sessions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_sessions_daily(Tables(spark, data_dir).sessions)
+
+
+def bot_visitors(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
+    return quality.bot_visitors(Tables(spark, data_dir).sessions, threshold)
+
+
+def campaign_daily_performance_no_bots(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
+    """The daily campaign table without the visits and leads of bot visitors."""
+    t = Tables(spark, data_dir)
+    bots = quality.bot_visitors(t.sessions, threshold)
+    return reports.campaign_daily_unordered(
+        quality.without_visitors(t.sessions, bots), quality.without_visitors(t.leads, bots), t.ads()
+    )
+
+
+def orphan_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.orphan_leads(t.leads, t.sessions)
+
+
+def spend_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.spend_feed_reconciliation(t.ads(), t.feeds)
+
+
+def sessions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sessions_quality_report(Tables(spark, data_dir).sessions)
+
+
+def leads_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.leads_quality_report(Tables(spark, data_dir).leads)
