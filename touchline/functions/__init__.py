@@ -3,6 +3,7 @@
 from touchline.functions.columns import (
     day_of,
     day_text,
+    epoch_seconds,
     int_div,
     is_paid,
     is_won,
@@ -15,6 +16,7 @@ from touchline.functions.columns import (
 __all__ = [
     "day_of",
     "day_text",
+    "epoch_seconds",
     "int_div",
     "is_paid",
     "is_won",

@@ -78,3 +78,17 @@ def percent_rounded(numerator: Column, denominator: Column, digits: int) -> Colu
 def utm_text(*parts: Column | str, sep: str = "/", missing: str = "(none)") -> Column:
     """Join UTM parts with ``sep``, writing a NULL part as ``missing``."""
     return F.concat_ws(sep, *[F.coalesce(_col(p), F.lit(missing)) for p in parts])
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds (with fraction) since 1970-01-01 00:00 of a timestamp without time zone.
+
+    Built from the calendar day and the clock fields, so no time-zone rule is applied.
+    """
+    t = _col(ts)
+    return (
+        F.unix_date(t.cast("date")).cast("double") * F.lit(86400.0)
+        + F.hour(t).cast("double") * F.lit(3600.0)
+        + F.minute(t).cast("double") * F.lit(60.0)
+        + F.date_part(F.lit("SECOND"), t).cast("double")
+    )

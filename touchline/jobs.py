@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import funnel as funnel_ops
 from touchline.operators import spend as spend_ops
 from touchline.operators import touches as touch_ops
-from touchline.plans import insights, quality, reports
+from touchline.operators import paths as path_ops
+from touchline.plans import attribution, insights, quality, reports
 from touchline.sources.sinks import publish, table_location
 from touchline.sources.tables import Tables
 
@@ -255,3 +256,51 @@ def sessions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leads_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.leads_quality_report(Tables(spark, data_dir).leads)
+
+
+# --- multi-touch attribution ---------------------------------------------------------------
+
+
+def lead_last_paid_click_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return path_ops.lead_last_paid_click_asof(t.sessions, t.leads)
+
+
+def first_paid_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return path_ops.first_paid_click_attribution(t.sessions, t.leads)
+
+
+def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return path_ops.linear_attribution(t.sessions, t.leads)
+
+
+def time_decay_attribution(spark: SparkSession, data_dir: str, half_life_days: float = 7.0) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return path_ops.time_decay_attribution(t.sessions, t.leads, half_life_days)
+
+
+def position_based_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return path_ops.position_based_attribution(t.sessions, t.leads)
+
+
+def visitor_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return path_ops.visitor_journeys(t.sessions, t.leads)
+
+
+def top_conversion_paths(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return path_ops.top_conversion_paths(path_ops.visitor_journeys(t.sessions, t.leads), k)
+
+
+def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return attribution.markov_attribution(spark, t.sessions, t.leads)
+
+
+def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return attribution.shapley_attribution(t.sessions, t.leads)
