@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import funnel as funnel_ops
 from touchline.operators import spend as spend_ops
 from touchline.operators import touches as touch_ops
+from touchline.operators import cdc
 from touchline.operators import paths as path_ops
 from touchline.plans import attribution, insights, quality, reports
+from touchline.plans.dashboard import refresh_dashboard
+from touchline.sources import export, ingest
 from touchline.sources.sinks import publish, table_location
-from touchline.sources.tables import Tables
+from touchline.sources.tables import Tables, table_path
 
 
 # --- attribution marts -------------------------------------------------------------
@@ -29,7 +32,7 @@ def last_paid_click(spark: SparkSession, data_dir: str, output_dir: str | None =
     stored = publish(
         spark,
         reports.last_paid_click_pairs(t.sessions, t.leads),
-        table_location(spark, "last_paid_click", output_dir),
+        table_location(spark, "last_paid_click", output_dir, data_dir),
     )
     return stored.orderBy(*reports.attribution_order())
 
@@ -40,7 +43,7 @@ def campaign_daily_performance(spark: SparkSession, data_dir: str, output_dir: s
     stored = publish(
         spark,
         reports.campaign_daily_unordered(t.sessions, t.leads, t.ads()),
-        table_location(spark, "campaign_daily_performance", output_dir),
+        table_location(spark, "campaign_daily_performance", output_dir, data_dir),
     )
     return stored.orderBy(*reports.campaign_daily_order())
 
@@ -220,7 +223,7 @@ def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the deduplicated visits table and return it."""
     t = Tables(spark, data_dir)
-    return publish(spark, quality.sessions_dedup(t.sessions), table_location(spark, "sessions_dedup", output_dir))
+    return publish(spark, quality.sessions_dedup(t.sessions), table_location(spark, "sessions_dedup", output_dir, data_dir))
 
 
 def duplicate_sessions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,3 +307,84 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return attribution.shapley_attribution(t.sessions, t.leads)
+
+
+# --- loading, exports and the change feed ---------------------------------------------------
+
+
+def ingest_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the visit files into the visits table, partitioned by visit day."""
+    return ingest.ingest_sessions(
+        spark,
+        table_path(data_dir, "sessions"),
+        table_location(spark, "visits", output_dir, data_dir),
+        table_location(spark, "visits_quarantine", output_dir, data_dir),
+    )
+
+
+def ingest_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the CRM snapshot into the leads table, quarantining missing or repeated ids."""
+    return ingest.ingest_leads(
+        spark,
+        table_path(data_dir, "leads"),
+        table_location(spark, "leads", output_dir, data_dir),
+        table_location(spark, "leads_quarantine", output_dir, data_dir),
+    )
+
+
+def ingest_ad_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge both ad platforms' exports into the spend table, partitioned by spend day."""
+    t = Tables(spark, data_dir)
+    return ingest.ingest_ad_feeds(
+        spark,
+        [(feed, table_path(data_dir, feed)) for feed in t.feeds],
+        table_location(spark, "ad_spend", output_dir, data_dir),
+        table_location(spark, "ad_spend_quarantine", output_dir, data_dir),
+    )
+
+
+def last_paid_click_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Export the first ``k`` rows of the attribution table to one CSV file."""
+    t = Tables(spark, data_dir)
+    return export.export_top_rows(
+        reports.last_paid_click_pairs(t.sessions, t.leads),
+        reports.attribution_order(),
+        k,
+        table_location(spark, "last_paid_click_csv", output_dir, data_dir),
+    )
+
+
+def campaign_daily_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 15) -> DataFrame:
+    """Export the first ``k`` rows of the daily campaign table to one CSV file."""
+    t = Tables(spark, data_dir)
+    return export.export_top_rows(
+        reports.campaign_daily_unordered(t.sessions, t.leads, t.ads()),
+        reports.campaign_daily_order(),
+        k,
+        table_location(spark, "campaign_daily_csv", output_dir, data_dir),
+    )
+
+
+def leads_cdc_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the change feed to the lead snapshot, store the table and the last change applied."""
+    t = Tables(spark, data_dir)
+    merged = publish(
+        spark, cdc.merge_changes(t.leads, t.lead_changes), table_location(spark, "leads_merged", output_dir, data_dir)
+    )
+    publish(spark, cdc.last_applied(t.lead_changes), table_location(spark, "leads_merged_progress", output_dir, data_dir))
+    return merged
+
+
+def lead_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the versioned status history of every lead and return it."""
+    t = Tables(spark, data_dir)
+    return publish(
+        spark, cdc.status_history(t.lead_changes), table_location(spark, "lead_status_history", output_dir, data_dir)
+    )
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild every dashboard report table; returns one row per report with its row count."""
+    t = Tables(spark, data_dir)
+    root = table_location(spark, "dashboard", output_dir, data_dir)
+    return refresh_dashboard(spark, t.sessions, t.leads, t.ads(), root)

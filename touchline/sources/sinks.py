@@ -25,9 +25,19 @@ def shared_dir(spark: SparkSession) -> str:
     return location
 
 
-def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Location of managed table ``name`` under ``root`` or the shared folder."""
-    base = root if root is not None else os.path.join(shared_dir(spark), "touchline", "tables")
+def table_location(spark: SparkSession, name: str, root: str | None = None, scope: str | None = None) -> str:
+    """Location of managed table ``name`` under ``root`` or the shared folder.
+
+    Without ``root``, tables built from different inputs are kept apart by ``scope`` (the
+    input location), so two runs over different data never overwrite each other.
+    """
+    if root is not None:
+        return os.path.join(root, name)
+    base = os.path.join(shared_dir(spark), "touchline", "tables")
+    if scope is not None:
+        import hashlib
+
+        base = os.path.join(base, hashlib.sha1(scope.encode("utf-8")).hexdigest()[:12])
     return os.path.join(base, name)
 
 
