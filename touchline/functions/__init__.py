@@ -3,6 +3,7 @@
 from touchline.functions.columns import (
     day_of,
     day_text,
+    epoch_micros,
     epoch_seconds,
     int_div,
     is_paid,
@@ -16,6 +17,7 @@ from touchline.functions.columns import (
 __all__ = [
     "day_of",
     "day_text",
+    "epoch_micros",
     "epoch_seconds",
     "int_div",
     "is_paid",

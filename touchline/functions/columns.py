@@ -92,3 +92,12 @@ def epoch_seconds(ts: Column | str) -> Column:
         + F.minute(t).cast("double") * F.lit(60.0)
         + F.date_part(F.lit("SECOND"), t).cast("double")
     )
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Exact microseconds since 1970-01-01 00:00 of a timestamp without time zone (bigint)."""
+    t = _col(ts)
+    day_micros = F.unix_date(t.cast("date")).cast("long") * F.lit(86_400_000_000)
+    clock = (F.hour(t) * F.lit(3600) + F.minute(t) * F.lit(60)).cast("long") * F.lit(1_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return day_micros + clock + seconds

@@ -9,6 +9,8 @@ the lazy result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import funnel as funnel_ops
@@ -20,7 +22,11 @@ from touchline.plans import attribution, insights, quality, reports
 from touchline.plans.dashboard import refresh_dashboard
 from touchline.sources import export, ingest
 from touchline.sources.sinks import publish, table_location
+from touchline.sources.schemas import AD_SCHEMA, LEAD_CHANGES_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
 from touchline.sources.tables import Tables, table_path
+from touchline.streaming import jobs as streams
+from touchline.streaming.sinks import KeyedTable
+from touchline.streaming.sources import stream_table
 
 
 # --- attribution marts -------------------------------------------------------------
@@ -388,3 +394,86 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     t = Tables(spark, data_dir)
     root = table_location(spark, "dashboard", output_dir, data_dir)
     return refresh_dashboard(spark, t.sessions, t.leads, t.ads(), root)
+
+
+# --- streaming ------------------------------------------------------------------------------
+#
+# Each streaming job drains what has arrived (available-now trigger) and returns the result
+# table.  Running it again with the same output folder resumes from its checkpoint: files
+# already processed are not read again.
+
+
+def _stream_root(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> str:
+    return table_location(spark, name, output_dir, data_dir)
+
+
+def _visits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, table_path(data_dir, "sessions"), SESSIONS_SCHEMA)
+
+
+def stream_ingest_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = _stream_root(spark, "stream_visits", data_dir, output_dir)
+    target = os.path.join(root, "table")
+    streams.start_ingest_sessions(_visits_stream(spark, data_dir), target, os.path.join(root, "checkpoint")).awaitTermination()
+    return spark.read.parquet(target).select(*SESSIONS_SCHEMA.fieldNames(), "visit_day")
+
+
+def stream_daily_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = _stream_root(spark, "stream_daily_visits", data_dir, output_dir)
+    target = os.path.join(root, "table")
+    streams.start_daily_visits(_visits_stream(spark, data_dir), target, os.path.join(root, "checkpoint")).awaitTermination()
+    return spark.read.parquet(target)
+
+
+def stream_last_paid_touch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = _stream_root(spark, "stream_last_paid_touch", data_dir, output_dir)
+    table = KeyedTable(os.path.join(root, "table"), ["visitor_id"])
+    streams.start_last_paid_touch(_visits_stream(spark, data_dir), table, os.path.join(root, "checkpoint")).awaitTermination()
+    return table.read(spark)
+
+
+def stream_leads_cdc_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = _stream_root(spark, "stream_leads_cdc", data_dir, output_dir)
+    table = KeyedTable(os.path.join(root, "changes"), ["lead_id"])
+    changes = stream_table(spark, table_path(data_dir, "lead_changes"), LEAD_CHANGES_SCHEMA)
+    streams.start_lead_changes(changes, table, os.path.join(root, "checkpoint")).awaitTermination()
+    merged = streams.leads_with_changes(spark, Tables(spark, data_dir).leads, table)
+    return publish(spark, merged, os.path.join(root, "leads"))
+
+
+def stream_campaign_daily_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    root = _stream_root(spark, "stream_campaign_daily", data_dir, output_dir)
+    leads = stream_table(spark, table_path(data_dir, "leads"), LEADS_SCHEMA)
+    return streams.run_campaign_daily(spark, _visits_stream(spark, data_dir), leads, t.ads(), root)
+
+
+def stream_hourly_paid_clicks(spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str = "2 hours") -> DataFrame:
+    root = _stream_root(spark, "stream_hourly_paid_clicks", data_dir, output_dir)
+    table = KeyedTable(os.path.join(root, "table"), ["hour_start", "utm_source", "utm_medium", "utm_campaign"])
+    streams.start_hourly_paid_clicks(
+        _visits_stream(spark, data_dir), table, os.path.join(root, "checkpoint"), lateness
+    ).awaitTermination()
+    return table.read(spark)
+
+
+def stream_spend_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    root = _stream_root(spark, "stream_spend", data_dir, output_dir)
+    target = os.path.join(root, "table")
+    feeds = [(feed, stream_table(spark, table_path(data_dir, feed), AD_SCHEMA)) for feed in t.feeds]
+    streams.start_spend_dedup(feeds, target, os.path.join(root, "checkpoint")).awaitTermination()
+    return spark.read.parquet(target)
+
+
+def stream_bot_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: int = 20) -> DataFrame:
+    root = _stream_root(spark, "stream_bot_alerts", data_dir, output_dir)
+    table = KeyedTable(os.path.join(root, "table"), ["visitor_id", "hour_start"])
+    streams.start_bot_alerts(_visits_stream(spark, data_dir), table, os.path.join(root, "checkpoint"), threshold).awaitTermination()
+    return table.read(spark)
+
+
+def stream_lead_attribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = _stream_root(spark, "stream_lead_attribution", data_dir, output_dir)
+    leads = stream_table(spark, table_path(data_dir, "leads"), LEADS_SCHEMA)
+    return streams.run_lead_attribution(spark, _visits_stream(spark, data_dir), leads, root)

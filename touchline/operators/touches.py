@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import PAID_MEDIA, UTM, VISIT_UTM
-from touchline.functions import is_paid
+from touchline.functions import epoch_micros, is_paid
 
 
 def paid_sessions(sessions: DataFrame, media: Iterable[str] = PAID_MEDIA) -> DataFrame:
@@ -94,3 +94,25 @@ def pick_latest_per_visitor(per_campaign: DataFrame) -> DataFrame:
         .where(F.col("_rank") == 1)
         .select("visitor_id", "visit_date", *UTM)
     )
+
+
+def latest_touch_key() -> Column:
+    """Struct whose minimum over a visitor's paid visits is its last paid click.
+
+    Fields: a NULL visit time first, then later times first, then the smallest
+    (source, medium, campaign) with NULL parts last; the visit's values ride along.  Being
+    a plain ``min``, it works as a streaming aggregate and merges across batches.
+    """
+    return F.struct(
+        F.col("visit_date").isNotNull().alias("dated"),
+        (-epoch_micros("visit_date")).alias("neg_time"),
+        *[x for v in VISIT_UTM for x in (F.col(v).isNull().alias(f"{v}_null"), F.col(v).alias(v))],
+        F.col("visit_date").alias("visit_date"),
+    )
+
+
+def touch_from_key(key: str = "t") -> list[Column]:
+    """Columns visit_date, utm_source, utm_medium, utm_campaign from a :func:`latest_touch_key`."""
+    return [F.col(f"{key}.visit_date").alias("visit_date")] + [
+        F.col(f"{key}.{v}").alias(u) for v, u in zip(VISIT_UTM, UTM)
+    ]
