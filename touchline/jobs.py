@@ -18,7 +18,7 @@ from touchline.operators import spend as spend_ops
 from touchline.operators import touches as touch_ops
 from touchline.operators import cdc
 from touchline.operators import paths as path_ops
-from touchline.plans import attribution, insights, quality, reports
+from touchline.plans import approx, attribution, insights, models, quality, reports
 from touchline.plans.dashboard import refresh_dashboard
 from touchline.sources import export, ingest
 from touchline.sources.sinks import publish, table_location
@@ -477,3 +477,49 @@ def stream_lead_attribution(spark: SparkSession, data_dir: str, output_dir: str
     root = _stream_root(spark, "stream_lead_attribution", data_dir, output_dir)
     leads = stream_table(spark, table_path(data_dir, "leads"), LEADS_SCHEMA)
     return streams.run_lead_attribution(spark, _visits_stream(spark, data_dir), leads, root)
+
+
+# --- estimates and models -------------------------------------------------------------------
+
+
+def approx_distinct_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_visitors_daily(Tables(spark, data_dir).sessions)
+
+
+def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return approx.approx_lag_quantiles(t.sessions, t.leads)
+
+
+def approx_top_campaigns(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return approx.approx_top_campaigns(Tables(spark, data_dir).sessions, k)
+
+
+def lead_win_propensity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scores of open leads; the held-out AUC and the model are stored beside them."""
+    t = Tables(spark, data_dir)
+    root = table_location(spark, "lead_win_propensity", output_dir, data_dir)
+    scores, _ = models.lead_win_propensity(spark, t.sessions, t.leads, root)
+    return scores
+
+
+def visitor_lead_propensity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scores of visitors without a lead; the held-out AUC is stored beside them."""
+    t = Tables(spark, data_dir)
+    root = table_location(spark, "visitor_lead_propensity", output_dir, data_dir)
+    scores, _ = models.visitor_lead_propensity(spark, t.sessions, t.leads, root)
+    return scores
+
+
+def spend_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.spend_response_fit(t.sessions, t.ads())
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    return models.daily_revenue_forecast(Tables(spark, data_dir).leads, horizon)
+
+
+def visitor_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.visitor_segments(spark, t.sessions, t.leads, k)
