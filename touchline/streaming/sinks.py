@@ -31,9 +31,12 @@ class KeyedTable:
         )
         out.write.mode("overwrite").parquet(os.path.join(self.location, f"part={batch}"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The latest non-deleted row of every key."""
-        stored = spark.read.parquet(self.location).drop("part")
+    def read(self, spark: SparkSession, parts: Column | None = None) -> DataFrame:
+        """The latest non-deleted row of every key, over the parts selected by ``parts``."""
+        stored = spark.read.parquet(self.location)
+        if parts is not None:
+            stored = stored.where(parts)
+        stored = stored.drop("part")
         payload = [c for c in stored.columns if c not in self.keys and c not in ("_version", "_deleted")]
         latest = stored.groupBy(*self.keys).agg(
             F.max(F.struct("_version", "_deleted", *payload)).alias("_row")
