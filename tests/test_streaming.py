@@ -135,3 +135,60 @@ def test_lead_attribution_streams_revise_leads(spark, odd, tmp_path):
     leads = spark.read.parquet(os.path.join(odd, "leads.parquet"))
     want = lead_last_paid_click_asof(sessions, leads)
     assert same(got.select(*want.columns), want)
+
+
+def _visit_rows(rows):
+    """Visit rows in the declared schema from (visitor_id, visit_time, medium) triples."""
+    names = SESSIONS_SCHEMA.fieldNames()
+    cols = {n: [None] * len(rows) for n in names}
+    cols["visitor_id"] = [r[0] for r in rows]
+    cols["visit_date"] = [r[1] for r in rows]
+    cols["medium"] = [r[2] for r in rows]
+    cols["source"] = ["ads"] * len(rows)
+    cols["campaign"] = ["spring"] * len(rows)
+    return pa.Table.from_pydict(cols, schema=pa.schema([(n, pa.string()) if n != "visit_date" else (n, pa.timestamp("us")) for n in names]))
+
+
+def test_hourly_paid_clicks_drops_late_visits(spark, tmp_path):
+    import datetime as dt
+
+    def t(h, m):
+        return dt.datetime(2023, 6, 1, h, m)
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # First file: clicks at 10:05 and 15:20, so the watermark moves to 13:20 (2 h lateness).
+    pq.write_table(_visit_rows([("a", t(10, 5), "cpc"), ("b", t(15, 20), "cpc"), ("c", t(15, 40), "organic")]),
+                   str(landing / "part-000.parquet"))
+    table = KeyedTable(str(tmp_path / "hourly"), ["hour_start", "utm_source", "utm_medium", "utm_campaign"])
+    ckpt = str(tmp_path / "ckpt")
+
+    def stream():
+        return stream_table(spark, str(landing), SESSIONS_SCHEMA, max_files_per_trigger=1)
+
+    streams.start_hourly_paid_clicks(stream(), table, ckpt).awaitTermination()
+    # Second file: 09:50 belongs to an hour that closed before the watermark and is dropped;
+    # 14:10 is within the limit and counted, as is a second click at 15:55.
+    pq.write_table(_visit_rows([("d", t(9, 50), "cpc"), ("e", t(14, 10), "cpc"), ("f", t(15, 55), "cpc")]),
+                   str(landing / "part-001.parquet"))
+    streams.start_hourly_paid_clicks(stream(), table, ckpt).awaitTermination()
+    got = {(r["hour_start"], r["clicks"]) for r in table.read(spark).select("hour_start", "clicks").collect()}
+    assert got == {(t(10, 0), 1), (t(14, 0), 1), (t(15, 0), 2)}
+    assert {r[0] for r in table.read(spark).select("utm_medium").distinct().collect()} == {"cpc"}
+
+
+def test_hourly_paid_clicks_equals_batch_count_without_late_data(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from touchline.functions import is_paid
+
+    sessions = os.path.join(odd, "sessions.parquet")
+    table = KeyedTable(str(tmp_path / "hourly"), ["hour_start", "utm_source", "utm_medium", "utm_campaign"])
+    # One micro-batch over the whole table: no visit can be late.
+    streams.start_hourly_paid_clicks(stream_table(spark, sessions, SESSIONS_SCHEMA), table, str(tmp_path / "ckpt")).awaitTermination()
+    batch = spark.read.parquet(sessions).where(is_paid("medium") & F.col("visit_date").isNotNull())
+    want = batch.groupBy(
+        F.date_trunc("hour", "visit_date").alias("hour_start"),
+        F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"),
+    ).agg(F.count(F.lit(1)).alias("clicks"))
+    assert same(table.read(spark).select(*want.columns), want)

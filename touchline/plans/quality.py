@@ -131,12 +131,6 @@ def sessions_quality_report(sessions: DataFrame) -> DataFrame:
     return _unpivot(copies.agg(*aggs), labels)
 
 
-def _is_nfc(values):
-    import unicodedata
-
-    return values.map(lambda s: None if s is None else unicodedata.is_normalized("NFC", s))
-
-
 def leads_quality_report(leads: DataFrame, won_status: int = WON_STATUS) -> DataFrame:
     """Odd amounts, case variants of visitor ids and untidy closing reasons in the lead snapshot.
 
@@ -145,7 +139,13 @@ def leads_quality_report(leads: DataFrame, won_status: int = WON_STATUS) -> Data
     """
     from pyspark.sql.functions import pandas_udf
 
-    nfc = pandas_udf(_is_nfc, BooleanType())
+    # Defined here so it is shipped by value: workers need no import of this package.
+    def is_nfc(values):
+        import unicodedata
+
+        return values.map(lambda s: None if s is None else unicodedata.is_normalized("NFC", s))
+
+    nfc = pandas_udf(is_nfc, BooleanType())
     won = is_won("status_id", won_status)
     leads = leads.select("lead_id", "visitor_id", "amount", "status_id", "closing_reason",
                          nfc(F.col("closing_reason")).alias("_nfc"))

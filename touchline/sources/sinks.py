@@ -2,7 +2,8 @@
 
 Managed tables and progress files live under a shared folder the cluster names in
 ``spark.checkpoint.dir`` (every executor and the driver can reach it), unless the caller
-passes an explicit location.  Writes replace the target through Spark's commit protocol,
+passes an explicit location.  A session without that setting falls back to its SQL
+warehouse folder (``spark.sql.warehouse.dir``), where managed tables live anyway.  Writes replace the target through Spark's commit protocol,
 so a rerun never appends twice and a failed task leaves no partial files behind.
 """
 
@@ -15,12 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session configuration."""
-    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for job output, from the session configuration.
+
+    ``spark.checkpoint.dir`` when set, else the session's checkpoint directory, else the
+    SQL warehouse folder.
+    """
+    location = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not location:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors "
-            "or pass an explicit output location"
+            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; set one to a "
+            "folder shared by all executors or pass an explicit output location"
         )
     return location
 

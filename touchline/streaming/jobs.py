@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.config import PAID_MEDIA, UTM, VISIT_UTM, WON_STATUS
-from touchline.functions import day_of, is_paid
+from touchline.functions import day_of, epoch_micros, is_paid
 from touchline.operators.attribution import attribute_leads
 from touchline.operators.cdc import LEAD_STATE, merge_changes
 from touchline.operators.funnel import funnel_rollup
@@ -118,13 +118,21 @@ def start_hourly_paid_clicks(
 
     The watermark bounds the state: an hour is forgotten once the newest visit time seen
     is ``lateness`` past its end, and visits for it arriving after that are not counted.
+    Watermarks need a time-zone-aware timestamp, so the wall-clock visit time is read as
+    the UTC instant with the same clock fields (exact, no daylight-saving rule); its
+    one-hour windows then coincide with the wall-clock hours reported as ``hour_start``.
     """
     counts = (
         sessions.where(is_paid("medium", media) & F.col("visit_date").isNotNull())
-        .withWatermark("visit_date", lateness)
-        .groupBy(F.window("visit_date", "1 hour").alias("w"), *[F.col(v).alias(u) for v, u in zip(VISIT_UTM, UTM)])
+        .withColumn("_event_time", F.timestamp_micros(epoch_micros("visit_date")))
+        .withWatermark("_event_time", lateness)
+        .groupBy(
+            F.window("_event_time", "1 hour").alias("w"),
+            F.date_trunc("hour", F.col("visit_date")).alias("hour_start"),
+            *[F.col(v).alias(u) for v, u in zip(VISIT_UTM, UTM)],
+        )
         .agg(F.count(F.lit(1)).alias("clicks"))
-        .select(F.col("w.start").alias("hour_start"), *UTM, "clicks")
+        .select("hour_start", *UTM, "clicks")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: table.write_batch(df, f"{batch_id:012d}")
