@@ -213,6 +213,11 @@ def campaign_daily_performance_normalized(spark: SparkSession, data_dir: str) ->
     return insights.campaign_daily_performance_normalized(t.sessions, t.leads, t.ads())
 
 
+def campaign_daily_performance_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.campaign_daily_performance_by_content(t.sessions, t.leads, t.ads())
+
+
 def utm_spend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return insights.utm_spend_coverage(t.sessions, t.ads())

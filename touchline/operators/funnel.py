@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from touchline.config import UTM, WON_STATUS
 from touchline.functions import day_of, int_div, is_won, percent_rounded
 
 
-def funnel_rollup(pairs: DataFrame, won_status: int = WON_STATUS, day: str = "visit_date") -> DataFrame:
-    """Visitors, leads, won leads and won revenue per click day and UTM.
+def funnel_rollup(
+    pairs: DataFrame, won_status: int = WON_STATUS, day: str = "visit_date", keys: Sequence[str] = UTM
+) -> DataFrame:
+    """Visitors, leads, won leads and won revenue per click day and UTM (or other ``keys``).
 
     ``pairs`` are attributed (touch, lead) rows whose ``visit_date`` is already a date.
     visitors_count counts pairs (a visitor with three leads counts three), leads_count the
@@ -18,7 +22,7 @@ def funnel_rollup(pairs: DataFrame, won_status: int = WON_STATUS, day: str = "vi
     if there are none).  One hash aggregate; partial sums run before the shuffle.
     """
     won = is_won("status_id", won_status)
-    return pairs.groupBy(F.col(day).alias("visit_date"), *UTM).agg(
+    return pairs.groupBy(F.col(day).alias("visit_date"), *keys).agg(
         F.count("visitor_id").alias("visitors_count"),
         F.count("lead_id").alias("leads_count"),
         F.count(F.when(won, F.col("lead_id"))).alias("purchases_count"),

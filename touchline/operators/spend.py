@@ -21,14 +21,16 @@ from touchline.functions import day_of
 from touchline.sources.tables import union_feeds
 
 
-def daily_spend(feeds: Sequence[DataFrame]) -> DataFrame:
+def daily_spend(feeds: Sequence[DataFrame], keys: Sequence[str] = UTM) -> DataFrame:
     """Spend per (utm_source, utm_medium, utm_campaign, date1) over all feeds, repeats kept.
 
-    ``daily_spent`` skips NULLs and is NULL only when every amount of the group is NULL.
+    ``keys`` replaces the UTM triple as the grouping columns (for example to add
+    ``utm_content``).  ``daily_spent`` skips NULLs and is NULL only when every amount of
+    the group is NULL.
     """
     return (
-        union_feeds([f.select(*UTM, "campaign_date", "daily_spent") for f in feeds])
-        .groupBy(*UTM, day_of("campaign_date").alias("date1"))
+        union_feeds([f.select(*keys, "campaign_date", "daily_spent") for f in feeds])
+        .groupBy(*keys, day_of("campaign_date").alias("date1"))
         .agg(F.sum("daily_spent").alias("daily_spent"))
     )
 

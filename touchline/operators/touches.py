@@ -12,7 +12,7 @@ reduced rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,31 +68,32 @@ def last_touch_per_visitor(sessions: DataFrame, media: Iterable[str] = PAID_MEDI
     return pick_latest_per_visitor(per_campaign)
 
 
-def pick_latest_per_visitor(per_campaign: DataFrame) -> DataFrame:
+def pick_latest_per_visitor(per_campaign: DataFrame, keys: Sequence[str] = UTM) -> DataFrame:
     """Keep the latest (visitor, UTM) row per visitor from a per-campaign touch table.
 
-    ``per_campaign`` holds visitor_id, the UTM columns, ``visit_date`` and a boolean
-    ``undated`` flag (the group had a NULL visit time, which ranks first).  The rank filter
-    becomes a ``WindowGroupLimit`` that also runs before the shuffle.
+    ``per_campaign`` holds visitor_id, the ``keys`` columns (the UTM triple by default),
+    ``visit_date`` and a boolean ``undated`` flag (the group had a NULL visit time, which
+    ranks first).  Equal times go to the smallest ``keys`` in order, NULLs last.  The rank
+    filter becomes a ``WindowGroupLimit`` that also runs before the shuffle.
     """
     # An undated group's time is NULL whatever else it holds, so undated groups tie
     # with each other and fall through to the UTM order.
     effective = per_campaign.select(
         "visitor_id",
         F.when(~F.col("undated"), F.col("visit_date")).alias("visit_date"),
-        *UTM,
+        *keys,
         "undated",
     )
     order = [
         F.col("undated").desc(),
         F.col("visit_date").desc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in UTM],
+        *[F.col(c).asc_nulls_last() for c in keys],
     ]
     rank = F.row_number().over(Window.partitionBy("visitor_id").orderBy(*order))
     return (
         effective.withColumn("_rank", rank)
         .where(F.col("_rank") == 1)
-        .select("visitor_id", "visit_date", *UTM)
+        .select("visitor_id", "visit_date", *keys)
     )
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from touchline.config import PAID_MEDIA, UTM, VISIT_UTM, WON_STATUS
 from touchline.functions import day_of, is_paid, is_won, iso_week_start, month_start
+from touchline.operators.attribution import attribute_leads
 from touchline.operators.funnel import conversion_lag, funnel_rollup
 from touchline.operators.spend import daily_spend, spend_per_channel_day
-from touchline.operators.touches import first_touch_per_campaign
+from touchline.operators.touches import first_touch_per_campaign, paid_sessions, pick_latest_per_visitor
 from touchline.plans import reports
 from touchline.sources.tables import union_feeds
 
@@ -377,3 +378,40 @@ def landing_page_conversion(sessions: DataFrame, leads: DataFrame) -> DataFrame:
         F.count("visitor_id").alias("visitors"),
         F.count(F.when(F.col("_last_lead") >= F.col("_first"), F.col("visitor_id"))).alias("converting_visitors"),
     )
+
+
+# The UTM triple plus the ad content, as named in the ad feeds; visits call it ``content``.
+CONTENT_KEYS = (*UTM, "utm_content")
+
+
+def campaign_daily_performance_by_content(
+    sessions: DataFrame,
+    leads: DataFrame,
+    feeds: Sequence[DataFrame],
+    media: Iterable[str] = PAID_MEDIA,
+    won_status: int = WON_STATUS,
+) -> DataFrame:
+    """The daily campaign table one level finer: per ad content inside each UTM.
+
+    Every rule of the daily campaign table holds with ``utm_content`` as a fourth key.
+    Each visitor keeps one last paid click, picked by time with the UTM and then the
+    content as tie-breaks (smallest first, NULL last).  Older leads are masked, and spend
+    is matched per UTM, content and day.  The click picked is the one the daily campaign
+    table picks, so summing visitors, leads, purchases and revenue over content gives that
+    table's figures back.  Spend without a click of its content is dropped.
+    """
+    visit_keys = (*VISIT_UTM, "content")
+    per_content = (
+        paid_sessions(sessions, media)
+        .groupBy("visitor_id", *[F.col(v).alias(k) for v, k in zip(visit_keys, CONTENT_KEYS)])
+        .agg(
+            F.max("visit_date").alias("visit_date"),
+            F.max(F.col("visit_date").isNull()).alias("undated"),
+        )
+    )
+    touches = pick_latest_per_visitor(per_content, CONTENT_KEYS)
+    pairs = attribute_leads(touches, leads).select(
+        "visitor_id", *CONTENT_KEYS, day_of("visit_date").alias("visit_date"), "lead_id", "amount", "status_id"
+    )
+    funnel = funnel_rollup(pairs, won_status, keys=CONTENT_KEYS)
+    return reports.join_daily_spend(funnel, daily_spend(feeds, CONTENT_KEYS), CONTENT_KEYS)

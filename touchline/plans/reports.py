@@ -89,15 +89,20 @@ def last_visit_pairs(sessions: DataFrame, leads: DataFrame, media: Iterable[str]
     )
 
 
-def join_daily_spend(funnel: DataFrame, spend: DataFrame) -> DataFrame:
-    """Attach the day's spend of the UTM by plain equality (a NULL part never matches)."""
+def join_daily_spend(funnel: DataFrame, spend: DataFrame, keys: Sequence[str] = UTM) -> DataFrame:
+    """Attach the day's spend of the UTM by plain equality (a NULL part never matches).
+
+    ``keys`` are the columns matched besides the day (the UTM triple by default); the
+    result has the daily campaign table's columns with ``keys`` in place of the triple.
+    """
     s = spend.select(
-        *[F.col(c).alias(f"_s_{c}") for c in UTM],
+        *[F.col(c).alias(f"_s_{c}") for c in keys],
         F.col("date1").alias("_s_day"),
         F.col("daily_spent").alias("total_cost"),
     )
-    cond = [F.col(c) == F.col(f"_s_{c}") for c in UTM] + [F.col("visit_date") == F.col("_s_day")]
-    return funnel.join(s, on=cond, how="left").select(*CAMPAIGN_DAILY_COLUMNS)
+    cond = [F.col(c) == F.col(f"_s_{c}") for c in keys] + [F.col("visit_date") == F.col("_s_day")]
+    measures = CAMPAIGN_DAILY_COLUMNS[len(UTM) + 1:]
+    return funnel.join(s, on=cond, how="left").select("visit_date", *keys, *measures)
 
 
 def campaign_daily_unordered(
