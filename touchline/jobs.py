@@ -218,6 +218,11 @@ def campaign_daily_performance_by_content(spark: SparkSession, data_dir: str) ->
     return insights.campaign_daily_performance_by_content(t.sessions, t.leads, t.ads())
 
 
+def lead_source_mix_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.lead_source_mix_weekly(t.sessions, t.leads)
+
+
 def utm_spend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return insights.utm_spend_coverage(t.sessions, t.ads())

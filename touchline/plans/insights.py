@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import PAID_MEDIA, UTM, VISIT_UTM, WON_STATUS
-from touchline.functions import day_of, is_paid, is_won, iso_week_start, month_start
+from touchline.functions import day_of, is_paid, is_won, iso_week_start, month_start, percent_rounded
 from touchline.operators.attribution import attribute_leads
 from touchline.operators.funnel import conversion_lag, funnel_rollup
+from touchline.operators.paths import lead_last_paid_click_asof
 from touchline.operators.spend import daily_spend, spend_per_channel_day
 from touchline.operators.touches import first_touch_per_campaign, paid_sessions, pick_latest_per_visitor
 from touchline.plans import reports
@@ -415,3 +416,32 @@ def campaign_daily_performance_by_content(
     )
     funnel = funnel_rollup(pairs, won_status, keys=CONTENT_KEYS)
     return reports.join_daily_spend(funnel, daily_spend(feeds, CONTENT_KEYS), CONTENT_KEYS)
+
+
+# Source label of a lead with no paid click at or before it.
+UNPAID_SOURCE = "unpaid"
+
+
+def lead_source_mix_weekly(sessions: DataFrame, leads: DataFrame, media: Iterable[str] = PAID_MEDIA) -> DataFrame:
+    """Each ISO week's new leads split by the source of the paid click that brought them.
+
+    A lead's click is its visitor's latest paid click at or before the lead (the as-of
+    attribution). Leads without one are labelled ``unpaid``, and a click with no source
+    is labelled ``(none)``. The week is the Monday of the lead's creation day; leads
+    without a creation time have no week and are left out. ``share_percent`` is
+    100 x leads / the week's leads, rounded half away from zero to one decimal, so a
+    week's shares add up to 100 within rounding. The week total is a window over one
+    row per (week, source).
+    """
+    credited = lead_last_paid_click_asof(sessions, leads, media).where(F.col("created_at").isNotNull())
+    label = (
+        F.when(F.col("visit_date").isNull(), F.lit(UNPAID_SOURCE))
+        .otherwise(F.coalesce(F.col("utm_source"), F.lit("(none)")))
+    )
+    counts = credited.groupBy(iso_week_start(day_of("created_at")).alias("week_start"), label.alias("source")).agg(
+        F.count(F.lit(1)).alias("leads")
+    )
+    week_total = F.sum("leads").over(Window.partitionBy("week_start"))
+    return counts.select(
+        "week_start", "source", "leads", percent_rounded(F.col("leads"), week_total, 1).alias("share_percent")
+    )
