@@ -269,6 +269,10 @@ def spend_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.spend_feed_reconciliation(t.ads(), t.feeds)
 
 
+def spend_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.spend_anomaly_days(Tables(spark, data_dir).ads())
+
+
 def sessions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sessions_quality_report(Tables(spark, data_dir).sessions)
 

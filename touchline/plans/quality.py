@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from touchline.config import PAID_MEDIA, WON_STATUS
+from touchline.config import PAID_MEDIA, UTM, WON_STATUS
 from touchline.functions import day_of, is_paid, is_won
+from touchline.operators.spend import daily_spend
 from touchline.sources.tables import union_feeds
 
 
@@ -165,3 +166,59 @@ def leads_quality_report(leads: DataFrame, won_status: int = WON_STATUS) -> Data
     aggs.append((F.count(F.lit(1)) - F.countDistinct("lead_id")).alias("lead_id__repeated"))
     labels = [(c, i, f"{c}__{i}") for c, i, _ in checks] + [("lead_id", "repeated", "lead_id__repeated")]
     return _unpivot(leads.agg(*aggs), labels)
+
+
+def _array_median(values: str) -> Column:
+    """Median of a sorted array without NULLs: the middle value, or the mean of the two."""
+    a, n = F.col(values), F.size(values)
+    middle = F.element_at(a, F.floor((n + 1) / 2).cast("int")).cast("double")
+    upper = F.element_at(a, F.floor(n / 2 + 1).cast("int")).cast("double")
+    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, middle).otherwise((middle + upper) / 2)
+
+
+def spend_anomaly_days(
+    feeds: Sequence[DataFrame], factor: float = 2.0, history_days: int = 14, min_history: int = 7
+) -> DataFrame:
+    """Campaign days whose spend departs from the campaign's recent median, for budget alerts.
+
+    Spend is totalled per UTM and calendar day over all feeds (as in the daily campaign
+    table). A day's baseline is the exact median of the UTM's daily spend on the
+    ``history_days`` calendar days before it. Only days that have a non-NULL total count,
+    and the day itself is excluded. With at least ``min_history`` such days, the day is a
+    ``spike`` when its spend exceeds ``factor`` x the baseline, and a ``drop`` when
+    ``factor`` x its spend is below the baseline. Only flagged days are returned; ``ratio``
+    is spend / baseline (NULL for a zero baseline).
+
+    Each UTM's days form one window partition of one row per day. The trailing frame
+    collects at most ``history_days`` values, so no task holds more than a campaign's
+    days, however much raw spend a feed sends.
+    """
+    daily = daily_spend(feeds).where(F.col("daily_spent").isNotNull())
+    frame = (
+        Window.partitionBy(*UTM)
+        .orderBy(F.unix_date("date1"))
+        .rangeBetween(-int(history_days), -1)
+    )
+    with_history = daily.select(
+        *UTM,
+        F.col("date1").alias("spend_day"),
+        F.col("daily_spent").alias("spend"),
+        F.array_sort(F.collect_list("daily_spent").over(frame)).alias("_history"),
+    )
+    spend = F.col("spend").cast("double")
+    baseline = F.col("baseline_median")
+    direction = (
+        F.when(spend > F.lit(float(factor)) * baseline, F.lit("spike"))
+        .when(spend * F.lit(float(factor)) < baseline, F.lit("drop"))
+    )
+    scored = with_history.select(
+        *UTM, "spend_day", "spend",
+        _array_median("_history").alias("baseline_median"),
+        F.size("_history").cast("long").alias("history_days"),
+    )
+    return (
+        scored.where(F.col("history_days") >= int(min_history))
+        .withColumn("direction", direction)
+        .where(F.col("direction").isNotNull())
+        .withColumn("ratio", F.when(baseline != 0, spend / baseline))
+    )
