@@ -180,7 +180,7 @@ def test_hourly_paid_clicks_drops_late_visits(spark, tmp_path):
 def test_hourly_paid_clicks_equals_batch_count_without_late_data(spark, odd, tmp_path):
     from pyspark.sql import functions as F
 
-    from touchline.functions import is_paid
+    from touchline.functions import hour_start, is_paid
 
     sessions = os.path.join(odd, "sessions.parquet")
     table = KeyedTable(str(tmp_path / "hourly"), ["hour_start", "utm_source", "utm_medium", "utm_campaign"])
@@ -188,7 +188,29 @@ def test_hourly_paid_clicks_equals_batch_count_without_late_data(spark, odd, tmp
     streams.start_hourly_paid_clicks(stream_table(spark, sessions, SESSIONS_SCHEMA), table, str(tmp_path / "ckpt")).awaitTermination()
     batch = spark.read.parquet(sessions).where(is_paid("medium") & F.col("visit_date").isNotNull())
     want = batch.groupBy(
-        F.date_trunc("hour", "visit_date").alias("hour_start"),
+        hour_start("visit_date").alias("hour_start"),
         F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"),
     ).agg(F.count(F.lit(1)).alias("clicks"))
     assert same(table.read(spark).select(*want.columns), want)
+
+
+def test_hourly_paid_clicks_ignore_session_time_zone(spark, tmp_path):
+    import datetime as dt
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # 02:30 on 2024-03-10 does not exist on Los Angeles clocks (daylight saving starts);
+    # the visit log's wall-clock times must still land in their own hour.
+    visits = [("a", dt.datetime(2024, 3, 10, 2, 30), "cpc"), ("b", dt.datetime(2024, 3, 10, 3, 5), "cpc")]
+    pq.write_table(_visit_rows(visits), str(landing / "part-000.parquet"))
+    table = KeyedTable(str(tmp_path / "hourly"), ["hour_start", "utm_source", "utm_medium", "utm_campaign"])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        streams.start_hourly_paid_clicks(
+            stream_table(spark, str(landing), SESSIONS_SCHEMA), table, str(tmp_path / "ckpt")
+        ).awaitTermination()
+        got = {(r["hour_start"], r["clicks"]) for r in table.read(spark).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {(dt.datetime(2024, 3, 10, 2, 0), 1), (dt.datetime(2024, 3, 10, 3, 0), 1)}

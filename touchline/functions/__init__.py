@@ -5,6 +5,7 @@ from touchline.functions.columns import (
     day_text,
     epoch_micros,
     epoch_seconds,
+    hour_start,
     int_div,
     is_paid,
     is_won,
@@ -19,6 +20,7 @@ __all__ = [
     "day_text",
     "epoch_micros",
     "epoch_seconds",
+    "hour_start",
     "int_div",
     "is_paid",
     "is_won",

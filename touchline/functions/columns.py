@@ -33,6 +33,16 @@ def day_of(ts: Column | str) -> Column:
     return _col(ts).cast("date")
 
 
+def hour_start(ts: Column | str) -> Column:
+    """Start of the clock hour of a timestamp without time zone, as one (no zone shift).
+
+    Built from the clock fields: ``date_trunc`` would pass through the session time zone,
+    moving times that zone skips or repeats and returning a zoned timestamp.
+    """
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def day_text(ts: Column | str) -> Column:
     """Calendar day rendered as 'YYYY-MM-DD'; formats the date, never the timestamp."""
     return day_of(ts).cast("string")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.config import PAID_MEDIA, UTM, VISIT_UTM, WON_STATUS
-from touchline.functions import day_of, epoch_micros, is_paid
+from touchline.functions import day_of, epoch_micros, hour_start, is_paid
 from touchline.operators.attribution import attribute_leads
 from touchline.operators.cdc import LEAD_STATE, merge_changes
 from touchline.operators.funnel import funnel_rollup
@@ -128,7 +128,7 @@ def start_hourly_paid_clicks(
         .withWatermark("_event_time", lateness)
         .groupBy(
             F.window("_event_time", "1 hour").alias("w"),
-            F.date_trunc("hour", F.col("visit_date")).alias("hour_start"),
+            hour_start("visit_date").alias("hour_start"),
             *[F.col(v).alias(u) for v, u in zip(VISIT_UTM, UTM)],
         )
         .agg(F.count(F.lit(1)).alias("clicks"))
@@ -168,7 +168,7 @@ def start_bot_alerts(
     """
     counts = (
         sessions.where(F.col("visit_date").isNotNull())
-        .groupBy("visitor_id", F.date_trunc("hour", F.col("visit_date")).alias("hour_start"))
+        .groupBy("visitor_id", hour_start("visit_date").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("visits"))
         .where(F.col("visits") > threshold)
     )
