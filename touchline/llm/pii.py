@@ -54,23 +54,16 @@ RULES = [
 
 # A term is a run of four or more letters.
 TERM = r"\p{L}{4,}+"
-# Cells of the filter that keeps unrelated words out of the shuffle; bounds its broadcast.
-CELLS = 1 << 20
-
-
-def _cell(term: Column) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(CELLS))
 
 
 def revealing_terms(
     rows: DataFrame, entities: DataFrame, min_contexts: int = 3, generalise_at: float = 0.7, remove_at: float = 0.9
-) -> tuple[DataFrame, DataFrame]:
-    """Terms of the corpus that disclose an entity, and the documents that hold them.
+) -> DataFrame:
+    """The documents' terms that disclose an entity.
 
     ``entities`` holds ``doc_id``, ``value`` and the text ``before`` and ``after`` each one.
     A term needs ``min_contexts`` different surroundings in common with the entity: copies
-    of one document are no evidence.  Returns ``(term, disclosure, action)`` and
-    ``(doc_id, text_key, term)``.
+    of one document are no evidence.  Returns ``(doc_id, text_key, term, disclosure, action)``.
     """
     around = F.regexp_extract_all(F.concat_ws(" ", "before", "after"), F.lit(TERM), F.lit(0))
     near = stored(
@@ -86,29 +79,22 @@ def revealing_terms(
         .filter(F.col("contexts") >= min_contexts)
     )
     candidates = stored(together, "candidates")
-    cells = candidates.select(_cell(F.col("term")).alias("cell")).distinct()
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
-    held = stored(
-        rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(words).alias("term"))
-        .withColumn("cell", _cell(F.col("term")))
-        .join(F.broadcast(cells), "cell", "left_semi")
-        .join(candidates.select("term").distinct(), "term", "left_semi")
-        .select("doc_id", "text_key", "term"),
-        "held",
-    )
+    spoken = rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(words).alias("term"))
     n_all = rows.count()
-    n_term = held.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    n_term = spoken.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     n_entity = entities.groupBy("value").agg(F.count_distinct("doc_id").alias("n_entity"))
     shared = F.log(F.col("n_both") * n_all / (F.col("n_term") * F.col("n_entity")))
     own = F.log(F.lit(n_all) / F.col("n_entity"))
-    terms = (
+    terms = stored(
         candidates.join(n_term, "term").join(n_entity, "value")
         .withColumn("disclosure", F.when(own > 0, F.least(F.lit(1.0), shared / own)).otherwise(0.0))
         .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
         .filter(F.col("disclosure") >= generalise_at)
-        .withColumn("action", F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise"))
+        .withColumn("action", F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")),
+        "terms",
     )
-    return terms, held
+    return spoken.join(terms, "term")
 
 
 def find_personal_data(
@@ -126,9 +112,8 @@ def find_personal_data(
     """
     rows = documents(docs, id_col, text_col)
     entities = stored(find_spans(rows, RULES, context=context), "entities")
-    terms, held = revealing_terms(rows, entities, **thresholds)
     listed = stored(
-        held.join(terms, "term").groupBy("doc_id", "text_key", "action")
+        revealing_terms(rows, entities, **thresholds).groupBy("doc_id", "text_key", "action")
         .agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms")),
         "listed",
     )
