@@ -157,7 +157,8 @@ def test_revenue_forecast_covers_history_and_horizon(spark, scale):
         assert rows == []
         return
     days = sorted(r.day for r in history)
-    assert days[0] == min(won) and days[-1] == max(won) and len(days) == (days[-1] - days[0]).days + 1
+    newest = _con(data_dir).execute("SELECT CAST(max(created_at) AS DATE) FROM leads").fetchone()[0]
+    assert days[0] == min(won) and days[-1] == newest and len(days) == (days[-1] - days[0]).days + 1
     for r in history:
         assert r.revenue == pytest.approx(float(won.get(r.day, 0)))
     assert len(future) == 14 and min(r.day for r in future) > days[-1]

@@ -251,8 +251,9 @@ def daily_revenue_forecast(leads: DataFrame, horizon: int = 14, won_status: int
         .groupBy(day_of("created_at").alias("day"))
         .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("revenue"))
     )
-    bounds = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    # Every calendar day between the first and last, revenue 0 where no lead was won.
+    won_day = F.when(is_won("status_id", won_status), day_of("created_at"))
+    bounds = leads.agg(F.min(won_day).alias("first"), F.max(day_of("created_at")).alias("last")).where("first IS NOT NULL")
+    # Every calendar day from the first won lead to the last lead, revenue 0 where none was won.
     days = bounds.select(F.explode(F.sequence("first", "last")).alias("day"))
     series = days.join(daily, on="day", how="left").select(
         "day", F.unix_date("day").cast("double").alias("t"), F.coalesce("revenue", F.lit(0.0)).alias("revenue")

@@ -10,25 +10,45 @@ so a rerun never appends twice and a failed task leaves no partial files behind.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_if_present(spark: SparkSession, location: str) -> DataFrame | None:
+    """The Parquet table at ``location``, or None while nothing was written there.
+
+    Only a missing or still empty folder counts as that.  Any other error is raised, since
+    taking an unreadable state for an empty one would change results.
+    """
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for job output, from the session configuration.
 
     ``spark.checkpoint.dir`` when set, else the session's checkpoint directory, else the
-    SQL warehouse folder.
+    SQL warehouse folder.  On a cluster a warehouse on the machine's own disk is refused:
+    other machines would not see what is written there.
     """
     location = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
         or spark.conf.get("spark.sql.warehouse.dir", None)
     )
-    if not location:
+    local_only = re.match(r"(file:|/|[^:/]+(/|$))", location or "") and not (
+        spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    )
+    if not location or (local_only and not spark.sparkContext.master.startswith("local")):
         raise RuntimeError(
-            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; set one to a "
+            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir names a shared folder; set one to a "
             "folder shared by all executors or pass an explicit output location"
         )
     return location

@@ -36,6 +36,7 @@ from touchline.operators.funnel import funnel_rollup
 from touchline.operators.spend import daily_spend
 from touchline.operators.touches import latest_touch_key, touch_from_key
 from touchline.plans.reports import CAMPAIGN_DAILY_COLUMNS, join_daily_spend
+from touchline.sources.sinks import read_if_present
 from touchline.streaming.sinks import KeyedTable
 
 GROUP = ("visit_date", *UTM)
@@ -71,10 +72,8 @@ class CampaignDailyIncremental:
 
     def last_committed(self) -> int:
         """Number of the last finished batch, -1 before the first."""
-        try:
-            done = self.spark.read.parquet(self.progress_dir).agg(F.max("batch")).first()[0]
-        except Exception:
-            return -1
+        progress = read_if_present(self.spark, self.progress_dir)
+        done = None if progress is None else progress.agg(F.max("batch")).first()[0]
         return -1 if done is None else int(done)
 
     def _commit(self, batch: int) -> None:

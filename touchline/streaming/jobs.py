@@ -24,6 +24,7 @@ from touchline.operators.paths import lead_last_paid_click_asof
 from touchline.operators.spend import daily_spend
 from touchline.operators.touches import latest_touch_key, touch_from_key
 from touchline.plans.reports import join_daily_spend
+from touchline.sources.sinks import read_if_present
 from touchline.streaming.sinks import KeyedTable, overwrite
 
 
@@ -249,11 +250,7 @@ def run_campaign_daily(
 
 
 def _has_files(spark: SparkSession, location: str) -> bool:
-    try:
-        spark.read.parquet(location).schema
-        return True
-    except Exception:
-        return False
+    return read_if_present(spark, location) is not None
 
 
 def run_lead_attribution(

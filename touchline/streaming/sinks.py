@@ -9,12 +9,13 @@ each key, the row with the highest version.  ``compact`` folds all parts into on
 from __future__ import annotations
 
 import os
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.sources.sinks import read_if_present
+
 
 class KeyedTable:
     """A table holding the latest row per key, fed by micro-batches."""
@@ -24,8 +25,12 @@ class KeyedTable:
         self.keys = list(keys)
 
     def write_batch(self, rows: DataFrame, batch: str, deleted: Column | None = None) -> None:
-        """Store ``rows`` (at most one per key) as the newest version of their keys."""
-        version = time.time_ns()
+        """Store ``rows`` (at most one per key) as the newest version of their keys.
+
+        Versions count up from those already stored, so no machine's clock decides.
+        """
+        stored = read_if_present(rows.sparkSession, self.location)
+        version = 1 + ((None if stored is None else stored.agg(F.max("_version")).first()[0]) or 0)
         out = rows.withColumn("_version", F.lit(version)).withColumn(
             "_deleted", deleted if deleted is not None else F.lit(False)
         )
