@@ -62,21 +62,20 @@ def revealing_terms(
     """The documents' terms that disclose an entity.
 
     ``entities`` holds ``doc_id``, ``value`` and the text ``before`` and ``after`` each one.
-    A term needs ``min_contexts`` different surroundings in common with the entity: copies
-    of one document are no evidence.  Returns ``(doc_id, text_key, term, disclosure, action)``.
+    A term needs ``min_contexts`` different surroundings in common with the entity, and half
+    of all must differ: copies and near copies of one document are no evidence.  Returns ``(doc_id, text_key, term, disclosure, action)``.
     """
     around = F.regexp_extract_all(F.concat_ws(" ", "before", "after"), F.lit(TERM), F.lit(0))
-    near = stored(
-        entities.select(
-            "doc_id", "value", F.xxhash64("before", "after").alias("context"),
-            F.explode(F.array_distinct(around)).alias("term"),
-        ),
-        "near",
+    # Surroundings go by the smallest hash of their terms, which near copies mostly share.
+    near = (
+        entities.select("doc_id", "value", F.array_distinct(around).alias("terms"))
+        .withColumn("context", F.array_min(F.transform("terms", lambda t: F.xxhash64(t))))
+        .select("value", "context", F.explode("terms").alias("term"))
     )
     together = (
         near.groupBy("value", "term", "context").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n_both"))
-        .filter(F.col("contexts") >= min_contexts)
+        .filter((F.col("contexts") >= min_contexts) & (2 * F.col("contexts") >= F.col("n_both")))
     )
     candidates = stored(together, "candidates")
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
