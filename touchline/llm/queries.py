@@ -21,7 +21,7 @@ from touchline.llm.secrets import scan_secrets
 from touchline.llm.sharding import balanced_shards
 from touchline.llm.simhash import near_duplicates
 from touchline.llm.spans import count_kind, span_list
-from touchline.llm.tables import read_table, scratch_path
+from touchline.llm.tables import read_table, scratch_path, stored
 from touchline.llm.toxicity import score_toxicity, train_toxicity
 
 TOXIC_FROM = 0.3
@@ -34,13 +34,14 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 def digest_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Token count and digests of ids and decoded text of every document."""
+    """Token count and digests of ids and decoded text of every document, as a stored table."""
     decoded = decode_documents(encode_documents(docs, tokenizer_path), tokenizer_path)
-    return decoded.select(
+    digests = decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return stored(digests, "digests")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
