@@ -21,7 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Drop the documents that a model trained on all labels scores as toxic."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    toxic = score_toxicity(docs, model).filter(F.col("score") >= TOXIC_FROM).select("doc_id").distinct()
+    scores = stored(score_toxicity(docs, model), "scores")
+    toxic = scores.filter(F.col("score") >= TOXIC_FROM).select("doc_id").distinct()
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
