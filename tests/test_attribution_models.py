@@ -9,7 +9,25 @@ import pytest
 
 from tests.conftest import data_root
 from touchline import jobs
-from touchline.plans.attribution import absorption_probability
+from touchline.plans.attribution import removal_effects
+
+
+def absorption_probability(counts, removed=None, rounds=2000):
+    """Probability of conversion from 'start', by walking all paths step by step."""
+    out = {}
+    for (a, _), n in counts.items():
+        out[a] = out.get(a, 0) + n
+    here, converted = {"start": 1.0}, 0.0
+    for _ in range(rounds):
+        after = {}
+        for (a, b), n in counts.items():
+            if a != removed and a in here:
+                after[b] = after.get(b, 0.0) + here[a] * n / out[a]
+        converted += after.pop("conversion", 0.0)
+        after.pop("null", None)
+        here = after
+    return converted
+
 
 PAID = "('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')"
 
@@ -54,8 +72,10 @@ def test_markov_matches_direct_chain(spark, scale):
         assert got[c][1] == pytest.approx(e / total, rel=1e-9, abs=1e-12)
 
 
-def test_absorption_probability_simple_chain():
-    # start -> a -> conversion half the time, else null.
-    counts = {("start", "a"): 2, ("a", "conversion"): 1, ("a", "null"): 1}
-    assert absorption_probability(counts) == pytest.approx(0.5)
-    assert absorption_probability(counts, removed="a") == pytest.approx(0.0)
+def test_removal_effects_by_hand():
+    # Of four visitors, two go a -> conversion, one a -> b -> conversion, one b -> null.
+    counts = {("start", "a"): 3, ("start", "b"): 1, ("a", "conversion"): 2, ("a", "b"): 1,
+              ("b", "conversion"): 1, ("b", "null"): 1}
+    # P = 3/4 * (2/3 + 1/3 * 1/2) + 1/4 * 1/2 = 3/4; without a 1/8, without b 1/2.
+    assert removal_effects(counts) == pytest.approx({"a": 5 / 6, "b": 1 / 3})
+    assert removal_effects({("start", "a"): 2, ("a", "null"): 2}) == removal_effects({}) == {}

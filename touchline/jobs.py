@@ -18,7 +18,7 @@ from touchline.operators import spend as spend_ops
 from touchline.operators import touches as touch_ops
 from touchline.operators import cdc
 from touchline.operators import paths as path_ops
-from touchline.plans import approx, attribution, insights, models, quality, reports
+from touchline.plans import approx, attribution, insights, models, quality, reports, visitors
 from touchline.plans.dashboard import refresh_dashboard
 from touchline.sources import export, ingest
 from touchline.sources.sinks import publish, table_location
@@ -403,6 +403,20 @@ def lead_status_history(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def visitor_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one profile per visitor, for audience lists, and return the table."""
+    t = Tables(spark, data_dir)
+    return publish(
+        spark, visitors.visitor_profiles(t.sessions, t.leads),
+        table_location(spark, "visitor_profiles", output_dir, data_dir),
+    )
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each source's new visitors who come back in later weeks."""
+    return visitors.visitor_retention(Tables(spark, data_dir).sessions)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild every dashboard report table; returns one row per report with its row count."""
     t = Tables(spark, data_dir)

@@ -32,21 +32,20 @@ def _zero():
 def source_traffic_by_period(sessions: DataFrame) -> DataFrame:
     """Visits and distinct visitors per source by day, ISO week (Monday) and month.
 
-    One scan: each dated visit is expanded to its three (grain, period_start) labels and a
-    single aggregate counts them; the distinct count is planned as a two-level aggregate
-    (visitor first), so a hot visitor is reduced before the shuffle.
+    Visits are counted per visitor, source and day first; only these rows are expanded to
+    their three (grain, period_start) labels.
     """
-    day = day_of("visit_date")
-    periods = F.array(
-        F.struct(F.lit("day").alias("grain"), day.alias("period_start")),
-        F.struct(F.lit("week").alias("grain"), iso_week_start(day).alias("period_start")),
-        F.struct(F.lit("month").alias("grain"), month_start(day).alias("period_start")),
+    daily = (
+        sessions.where(F.col("visit_date").isNotNull())
+        .groupBy("source", "visitor_id", day_of("visit_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     )
+    starts = {"day": F.col("day"), "week": iso_week_start("day"), "month": month_start("day")}
+    periods = F.array(*[F.struct(F.lit(g).alias("grain"), d.alias("period_start")) for g, d in starts.items()])
     return (
-        sessions.where(F.col("visit_date").isNotNull())
-        .select("source", "visitor_id", F.explode(periods).alias("p"))
-        .groupBy("source", F.col("p.grain").alias("grain"), F.col("p.period_start").alias("period_start"))
-        .agg(F.count(F.lit(1)).alias("visits"), F.countDistinct("visitor_id").alias("visitors"))
+        daily.select("source", "visitor_id", "n", F.inline(periods))
+        .groupBy("source", "grain", "period_start", "visitor_id").agg(F.sum("n").alias("n"))
+        .groupBy("source", "grain", "period_start")
+        .agg(F.sum("n").alias("visits"), F.count("visitor_id").alias("visitors"))
     )
 
 
@@ -121,14 +120,15 @@ def days_to_close_p90(sessions: DataFrame, leads: DataFrame, won_status: int = W
 
 def distinct_visitors_daily(sessions: DataFrame, media: Iterable[str] = PAID_MEDIA) -> DataFrame:
     """Exact daily visits, distinct visitors and distinct paid visitors."""
-    return (
+    per_visitor = (
         sessions.where(F.col("visit_date").isNotNull())
-        .groupBy(day_of("visit_date").alias("visit_day"))
-        .agg(
-            F.count(F.lit(1)).alias("visits"),
-            F.countDistinct("visitor_id").alias("visitors"),
-            F.countDistinct(F.when(is_paid("medium", media), F.col("visitor_id"))).alias("paid_visitors"),
-        )
+        .groupBy(day_of("visit_date").alias("visit_day"), "visitor_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(is_paid("medium", media), F.lit(1))).alias("paid"))
+    )
+    return per_visitor.groupBy("visit_day").agg(
+        F.sum("n").alias("visits"),
+        F.count("visitor_id").alias("visitors"),
+        F.count(F.when(F.col("paid") > 0, F.col("visitor_id"))).alias("paid_visitors"),
     )
 
 
