@@ -15,13 +15,14 @@ def tokenizer_path():
 
 def check(docs):
     plain = Tokenizer.from_file(tokenizer_path())
-    found = decode_documents(encode_documents(docs, tokenizer_path()), tokenizer_path()).collect()
+    stored_ids = encode_documents(docs, tokenizer_path(), decode=True).withColumnRenamed("decoded", "at_once")
+    found = decode_documents(stored_ids, tokenizer_path()).collect()
     text = {r.doc_id: r.text or "" for r in docs.collect()}
     assert len(found) == len(text)
     for row in found:
         ids = plain.encode(text[row.doc_id], add_special_tokens=False).ids
         assert row.ids == ids
-        assert row.decoded == plain.decode(ids, skip_special_tokens=False)
+        assert row.decoded == row.at_once == plain.decode(ids, skip_special_tokens=False)
 
 
 def test_ids_are_those_of_whole_texts(spark):

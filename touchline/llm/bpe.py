@@ -30,7 +30,7 @@ WINDOW = 12
 CUT_BITS = 10
 MIN_CHUNK = 64
 # Characters of chunks that a task remembers, and that it encodes at a time.
-CACHE_CHARS = 24_000_000
+CACHE_CHARS = 8_000_000
 ENCODE_CHARS = 500_000
 
 # How byte-level BPE splits a text before merging.
@@ -153,13 +153,15 @@ def _groups(texts: list[str]) -> Iterator[list[str]]:
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
 ) -> DataFrame:
     """``(doc_id, ids)``: every text's token ids, as the tokenizer gives them for the whole.
 
+    With ``decode`` the same tasks also turn the ids back into text, as ``decoded``.
     ``tokenizer_path`` names a file of a byte-level BPE tokenizer that every executor can
     open.  A null or empty text has no ids.  An empty table gives an empty result.
     """
+    columns = ["doc_id", "ids", *["decoded"] * decode]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(load_tokenizer(tokenizer_path))
@@ -169,9 +171,10 @@ def encode_documents(
                 ids = encoder.encode(texts)
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(texts)), lists], ["doc_id", "ids"]
-                )
+                out = [batch.column("doc_id").slice(at, len(texts)), lists]
+                if decode:
+                    out.append(pa.array([encoder.tokenizer.decode(i.tolist()) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(out, columns)
                 at += len(texts)
 
     rows = documents(docs, id_col, text_col)
@@ -180,7 +183,7 @@ def encode_documents(
     line = F.array_min(F.transform(F.split("text", "\n"), lambda part: F.xxhash64(part)))
     together = rows.repartitionByRange(line, "doc_id")
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return together.mapInArrow(encode, f"doc_id {id_type}, ids array<int>")
+    return together.mapInArrow(encode, f"doc_id {id_type}, ids array<int>" + ", decoded string" * decode)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

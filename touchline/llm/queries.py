@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.bpe import decode_documents, encode_documents
+from touchline.llm.bpe import encode_documents
 from touchline.llm.exact_dedup import exact_duplicates
 from touchline.llm.licenses import scan_licenses
 from touchline.llm.mixing import mix_sources
@@ -35,7 +35,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 def digest_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Token count and digests of ids and decoded text of every document, as a stored table."""
-    decoded = decode_documents(encode_documents(docs, tokenizer_path), tokenizer_path)
+    decoded = encode_documents(docs, tokenizer_path, decode=True)
     digests = decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
