@@ -19,6 +19,7 @@ from touchline.operators import touches as touch_ops
 from touchline.operators import cdc
 from touchline.operators import paths as path_ops
 from touchline.plans import approx, attribution, insights, models, quality, reports, visitors
+from touchline.plans import leads as lead_reports
 from touchline.plans.dashboard import refresh_dashboard
 from touchline.sources import export, ingest
 from touchline.sources.sinks import publish, table_location
@@ -417,6 +418,34 @@ def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.visitor_retention(Tables(spark, data_dir).sessions)
 
 
+def lead_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours until the sales team first acts on a lead, per closing reason and per source."""
+    t = Tables(spark, data_dir)
+    return lead_reports.lead_response_time(t.sessions, t.leads, t.lead_changes)
+
+
+def lead_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between sales statuses and the time before them, to find where leads get stuck."""
+    return lead_reports.lead_status_transitions(Tables(spark, data_dir).lead_changes)
+
+
+def lost_lead_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each advertising channel's leads are lost."""
+    t = Tables(spark, data_dir)
+    return lead_reports.lost_lead_reasons(t.sessions, t.leads)
+
+
+def offline_conversions_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export won leads with their ad click ids to one CSV file, for ad platforms to import."""
+    t = Tables(spark, data_dir)
+    stored = publish(
+        spark, lead_reports.offline_conversions(t.sessions, t.leads),
+        table_location(spark, "offline_conversions", output_dir, data_dir),
+    )
+    export.write_csv(stored, table_location(spark, "offline_conversions_csv", output_dir, data_dir))
+    return stored
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild every dashboard report table; returns one row per report with its row count."""
     t = Tables(spark, data_dir)
@@ -443,7 +472,7 @@ def stream_ingest_sessions(spark: SparkSession, data_dir: str, output_dir: str |
     root = _stream_root(spark, "stream_visits", data_dir, output_dir)
     target = os.path.join(root, "table")
     streams.start_ingest_sessions(_visits_stream(spark, data_dir), target, os.path.join(root, "checkpoint")).awaitTermination()
-    return spark.read.parquet(target).select(*SESSIONS_SCHEMA.fieldNames(), "visit_day")
+    return ingest.read_back(spark, target, SESSIONS_SCHEMA, "visit_day")
 
 
 def stream_daily_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

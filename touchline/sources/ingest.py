@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructType
 
 from touchline.functions import day_of
 from touchline.sources.schemas import AD_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
@@ -26,8 +27,8 @@ CORRUPT = "_corrupt_record"
 def read_raw(spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read raw files under ``schema``; text formats keep malformed lines in ``_corrupt_record``.
 
-    Parquet files carry their own types; a file whose column types contradict the schema
-    fails the read instead of being reinterpreted.
+    Parquet files carry their own types.  A file whose column types contradict the schema is
+    left out and gives one row, with its path in ``_corrupt_record``.
     """
     reader = spark.read.format(fmt)
     if fmt in ("csv", "json"):
@@ -37,10 +38,50 @@ def read_raw(spark: SparkSession, location: str, schema: StructType, fmt: str =
             reader = reader.option("header", "true")
         df = reader.load(location)
     else:
-        df = reader.schema(schema).load(location).withColumn(CORRUPT, F.lit(None).cast("string"))
+        df = reader.schema(schema).load(location)
+        files = df.inputFiles() if fmt == "parquet" else []
+        bad = mismatching_files(spark, files, schema)
+        if bad:
+            good = [f for f in files if f not in set(bad)]
+            df = reader.load(good) if good else spark.createDataFrame([], schema)
+        df = df.withColumn(CORRUPT, F.lit(None).cast("string"))
+        if bad:
+            listed = spark.createDataFrame([(f,) for f in bad], f"{CORRUPT} string")
+            df = df.unionByName(listed, allowMissingColumns=True)
     return df
 
 
+def _fits(found: StructType, schema: StructType) -> bool:
+    """Whether every declared column that is there has its type, or a narrower whole number."""
+    types = {f.name: f.dataType for f in found.fields}
+    whole = (ByteType, ShortType, IntegerType, LongType)
+    return all(
+        types[f.name] == f.dataType or (isinstance(f.dataType, LongType) and isinstance(types[f.name], whole))
+        for f in schema.fields if f.name in types
+    )
+
+
+def mismatching_files(spark: SparkSession, files: Sequence[str], schema: StructType) -> list[str]:
+    """The Parquet ``files`` whose column types contradict ``schema``.
+
+    Spark merges the files' own schemas in one distributed job.  Only where the result does
+    not fit are the halves looked at, so a few odd files among many are found in few jobs.
+    """
+    if not files:
+        return []
+    try:
+        if _fits(spark.read.option("mergeSchema", "true").parquet(*files).schema, schema):
+            return []
+    except Py4JJavaError as error:
+        # Any other error, such as a storage failure, says nothing about the types.
+        if len(files) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+    if len(files) == 1:
+        return list(files)
+    half = len(files) // 2
+    return mismatching_files(spark, files[:half], schema) + mismatching_files(spark, files[half:], schema)
+
+
 def split_valid(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     """Split rows into (valid, quarantined); ``reason`` is NULL for a valid row."""
     tagged = df.withColumn("reason", reason)
@@ -53,6 +94,14 @@ def write_by_day(df: DataFrame, location: str, day: str, files_per_day: int = 8)
     write_table(df.repartition(F.col(day), salt), location, partition_by=[day])
 
 
+def read_back(spark: SparkSession, location: str, *columns: StructType | str) -> DataFrame:
+    """The stored table with the declared columns, also if it has no rows; a name is a day column."""
+    schema = StructType()
+    for c in columns:
+        schema = schema.add(c, "date") if isinstance(c, str) else StructType(schema.fields + c.fields)
+    return spark.read.schema(schema).parquet(location)
+
+
 def ingest_sessions(
     spark: SparkSession,
     source: str,
@@ -74,7 +123,7 @@ def ingest_sessions(
     valid, rejected = split_valid(raw, reason)
     write_table(rejected, quarantine)
     write_by_day(valid.withColumn("visit_day", day_of("visit_date")), target, "visit_day", files_per_day)
-    return spark.read.parquet(target).select(*SESSIONS_SCHEMA.fieldNames(), "visit_day")
+    return read_back(spark, target, SESSIONS_SCHEMA, "visit_day")
 
 
 def ingest_leads(spark: SparkSession, source: str, target: str, quarantine: str, fmt: str = "parquet") -> DataFrame:
@@ -93,7 +142,7 @@ def ingest_leads(spark: SparkSession, source: str, target: str, quarantine: str,
     valid, rejected = split_valid(raw, reason)
     write_table(rejected, quarantine)
     write_table(valid.withColumn("created_day", day_of("created_at")), target)
-    return spark.read.parquet(target).select(*LEADS_SCHEMA.fieldNames(), "created_day")
+    return read_back(spark, target, LEADS_SCHEMA, "created_day")
 
 
 def ingest_ad_feeds(
@@ -119,4 +168,4 @@ def ingest_ad_feeds(
     write_table(rejected, quarantine)
     columns = ["feed", *AD_SCHEMA.fieldNames()]
     write_by_day(valid.select(*columns).withColumn("spend_day", day_of("campaign_date")), target, "spend_day", files_per_day)
-    return spark.read.parquet(target).select(*columns, "spend_day")
+    return read_back(spark, target, StructType().add("feed", "string"), AD_SCHEMA, "spend_day")
