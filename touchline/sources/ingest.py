@@ -2,10 +2,8 @@
 
 Rows that break the schema or a table's rules are never dropped silently: they are
 written to a quarantine table beside the target with a ``reason`` column.  Every write
-replaces its target, so a rerun never appends twice.  Day-partitioned tables are
-written with each day spread over a fixed number of files by a deterministic hash of
-the row, so a busy day does not land in one task and a retried task rebuilds exactly the
-same files.
+replaces its target, so a rerun never appends twice.  Rows are brought together by day
+before day-partitioned tables are written; Spark splits a busy day over several tasks.
 """
 
 from __future__ import annotations
@@ -88,10 +86,9 @@ def split_valid(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason", CORRUPT), tagged.where(F.col("reason").isNotNull())
 
 
-def write_by_day(df: DataFrame, location: str, day: str, files_per_day: int = 8) -> None:
-    """Write ``df`` partitioned by ``day``, each day spread over ``files_per_day`` files."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
-    write_table(df.repartition(F.col(day), salt), location, partition_by=[day])
+def write_by_day(df: DataFrame, location: str, day: str) -> None:
+    """Write ``df`` partitioned by ``day``, a busy day by as many tasks as its size needs."""
+    write_table(df.hint("rebalance", F.col(day)), location, partition_by=[day])
 
 
 def read_back(spark: SparkSession, location: str, *columns: StructType | str) -> DataFrame:
@@ -108,7 +105,6 @@ def ingest_sessions(
     target: str,
     quarantine: str,
     fmt: str = "parquet",
-    files_per_day: int = 8,
 ) -> DataFrame:
     """Load visit files into the visits table partitioned by ``visit_day``.
 
@@ -122,7 +118,7 @@ def ingest_sessions(
     )
     valid, rejected = split_valid(raw, reason)
     write_table(rejected, quarantine)
-    write_by_day(valid.withColumn("visit_day", day_of("visit_date")), target, "visit_day", files_per_day)
+    write_by_day(valid.withColumn("visit_day", day_of("visit_date")), target, "visit_day")
     return read_back(spark, target, SESSIONS_SCHEMA, "visit_day")
 
 
@@ -151,7 +147,6 @@ def ingest_ad_feeds(
     target: str,
     quarantine: str,
     fmt: str = "parquet",
-    files_per_day: int = 2,
 ) -> DataFrame:
     """Merge the ad platforms' exports into one spend table partitioned by ``spend_day``.
 
@@ -167,5 +162,5 @@ def ingest_ad_feeds(
     valid, rejected = split_valid(raw, reason)
     write_table(rejected, quarantine)
     columns = ["feed", *AD_SCHEMA.fieldNames()]
-    write_by_day(valid.select(*columns).withColumn("spend_day", day_of("campaign_date")), target, "spend_day", files_per_day)
+    write_by_day(valid.select(*columns).withColumn("spend_day", day_of("campaign_date")), target, "spend_day")
     return read_back(spark, target, StructType().add("feed", "string"), AD_SCHEMA, "spend_day")
