@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.components import connected_components
 from touchline.llm.spans import Rule, find_spans, spans_by_text
 from touchline.llm.tables import documents, join_same, stored
 
@@ -54,35 +55,75 @@ RULES = [
 
 # A term is a run of four or more letters.
 TERM = r"\p{L}{4,}+"
+# Bands of three hashes each; near copies that share nine pairs in ten agree in one of six
+# with a probability over 99.9 %.
+BANDS = 6
+
+
+def copy_groups(rows: DataFrame) -> DataFrame:
+    """``(text_key, n, copies)``: how many rows have a text, and how many it or a near copy.
+
+    Near copies share most pairs of neighbouring terms, and so at least one of ``BANDS``
+    bands of the smallest hashes of these pairs.  Different texts share hardly any pair,
+    however small the vocabulary.
+    """
+    terms = rows.select("text_key", F.regexp_extract_all("text", F.lit(TERM), F.lit(0)).alias("terms"))
+    hashes = F.transform("terms", lambda t, i: F.xxhash64(t, F.get("terms", i + 1)))
+    # Exclusive or with a constant puts the hashes in another order.
+    low = [
+        F.array_min(F.transform("hashes", lambda h: h.bitwiseXOR(F.xxhash64(F.lit(k))))) for k in range(3 * BANDS)
+    ]
+    bands = F.array(*[F.xxhash64(F.lit(k), *low[3 * k : 3 * k + 3]) for k in range(BANDS)])
+    texts = stored(
+        terms.withColumn("hashes", hashes).select("text_key", F.when(F.size("hashes") > 0, bands).alias("bands"))
+        .groupBy("text_key", "bands").agg(F.count(F.lit(1)).alias("n")),
+        "texts",
+    )
+    members = texts.select("text_key", F.posexplode("bands").alias("band", "low"))
+    first = members.groupBy("band", "low").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last"))
+    links = members.join(first.filter("first != last"), ["band", "low"])
+    parts = connected_components(links.select(F.col("text_key").alias("a"), F.col("first").alias("b")))
+    grouped = texts.join(parts, F.col("text_key") == F.col("node"), "left").select(
+        "text_key", "n", F.coalesce("component", "text_key").alias("group")
+    )
+    copies = grouped.groupBy("group").agg(F.sum("n").alias("copies"))
+    return stored(grouped.join(copies, "group").select("text_key", "n", "copies"), "copies")
 
 
 def revealing_terms(
-    rows: DataFrame, entities: DataFrame, min_contexts: int = 3, generalise_at: float = 0.7, remove_at: float = 0.9
+    rows: DataFrame, entities: DataFrame, min_documents: int = 3, generalise_at: float = 0.7, remove_at: float = 0.9
 ) -> DataFrame:
     """The documents' terms that disclose an entity.
 
-    ``entities`` holds ``doc_id``, ``value`` and the text ``before`` and ``after`` each one.
-    A term needs ``min_contexts`` different surroundings in common with the entity, and half
-    of all must differ: copies and near copies of one document are no evidence.  Returns ``(doc_id, text_key, term, disclosure, action)``.
+    ``rows`` holds ``doc_id``, ``text`` and ``text_key``; ``entities`` holds ``text_key``,
+    ``value`` and the text ``before`` and ``after`` each one.  A document and its near copies
+    count as one in all numbers, each with an equal share, and a term needs ``min_documents``
+    in common with the entity.  Returns ``(doc_id, text_key, term, disclosure, action)``.
     """
+    copies = copy_groups(rows)
+    n_all = copies.agg(F.sum(F.col("n") / F.col("copies"))).first()[0] or 0.0
+    # Rounded, since the order of a sum of shares must not decide.
+    counted = F.round(F.sum("share"), 6)
     around = F.regexp_extract_all(F.concat_ws(" ", "before", "after"), F.lit(TERM), F.lit(0))
-    # Surroundings go by the smallest hash of their terms, which near copies mostly share.
-    near = (
-        entities.select("doc_id", "value", F.array_distinct(around).alias("terms"))
-        .withColumn("context", F.array_min(F.transform("terms", lambda t: F.xxhash64(t))))
-        .select("value", "context", F.explode("terms").alias("term"))
-    )
+    shares = copies.select("text_key", (F.col("n") / F.col("copies")).alias("share"))
     together = (
-        near.groupBy("value", "term", "context").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("value", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n_both"))
-        .filter((F.col("contexts") >= min_contexts) & (2 * F.col("contexts") >= F.col("n_both")))
+        entities.select("text_key", "value", F.explode(F.array_distinct(around)).alias("term")).distinct()
+        .join(shares, "text_key").groupBy("value", "term").agg(counted.alias("n_both"))
+        .filter(F.col("n_both") >= min_documents)
     )
     candidates = stored(together, "candidates")
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
-    spoken = rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(words).alias("term"))
-    n_all = rows.count()
-    n_term = spoken.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    n_entity = entities.groupBy("value").agg(F.count_distinct("doc_id").alias("n_entity"))
+    spoken = rows.select("doc_id", "text_key", F.explode(words).alias("term"))
+    repeated = copies.filter("copies > 1").select("text_key", (1 / F.col("copies")).alias("share"))
+    n_term = (
+        rows.select("text_key", words.alias("words")).join(repeated, "text_key", "left")
+        .select(F.coalesce("share", F.lit(1.0)).alias("share"), F.explode("words").alias("term"))
+        .groupBy("term").agg(counted.alias("n_term"))
+    )
+    n_entity = (
+        entities.select("text_key", "value").distinct().join(shares, "text_key")
+        .groupBy("value").agg(counted.alias("n_entity"))
+    )
     shared = F.log(F.col("n_both") * n_all / (F.col("n_term") * F.col("n_entity")))
     own = F.log(F.lit(n_all) / F.col("n_entity"))
     terms = stored(
@@ -110,14 +151,14 @@ def find_personal_data(
     A null text counts as empty.  An empty table gives an empty result.
     """
     rows = documents(docs, id_col, text_col)
+    keyed = rows.withColumn("text_key", F.xxhash64("text"))
     entities = stored(find_spans(rows, RULES, context=context), "entities")
     listed = stored(
-        revealing_terms(rows, entities, **thresholds).groupBy("doc_id", "text_key", "action")
+        revealing_terms(keyed, entities, **thresholds).groupBy("doc_id", "text_key", "action")
         .agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms")),
         "listed",
     )
     keys = ["doc_id", "text_key"]
-    keyed = rows.withColumn("text_key", F.xxhash64("text"))
     actions = ["generalise", "remove"]
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
     revealed = find_spans(
