@@ -50,6 +50,20 @@ def test_mix_meets_its_targets(spark, sf_small, case):
     assert sorted(rows) == sorted(mix_sources(docs.repartition(7)).collect())
 
 
+def test_small_sources_stay_beside_large_ones(spark):
+    large = spark.range(20).selectExpr("id AS doc_id", "repeat('word ', 200000) AS text", "concat('s', id % 4) AS source")
+    small = spark.createDataFrame([(100, "just a few words", None), (101, "one", "z")], "doc_id long, text string, source string")
+    docs = large.unionByName(small)
+    taken = {r.doc_id: (r.taken, r.target) for r in mix_sources(docs).collect()}
+    assert taken[100] == (12, 12) and taken[101] == (3, 3)
+    few = Counter(r.doc_id for r in mixed_documents(docs).select("doc_id").collect())
+    assert few[100] == few[101] == 3
+    # A source's only document comes even if the mix takes less than half of it.
+    sized = [(0, "w " * 100, "a"), (1, "w " * 100, "b"), (2, "w " * 100, "c")]
+    even = mixed_documents(spark.createDataFrame(sized, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in even.collect()} == {0, 1, 2}
+
+
 def test_mixed_documents_come_as_often_as_taken(spark):
     docs = table(spark, [None, ""] + [prose(i, 50) for i in range(60)])
     mixed = mixed_documents(docs)

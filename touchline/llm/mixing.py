@@ -4,8 +4,10 @@ Every source has a target: its weight's share of all words, at most three times
 holds, with the excess shared again among the others.  Sainte-Laguë apportionment turns the
 targets into whole blocks: each next block goes to the source with the highest quotient
 ``target / (2 * blocks so far + 1)``.  Blocks go to the shards in this order, so each shard
-has integer quotas close to the targets.  A source's blocks are then a run, from a seeded
-start, over its documents in a seeded order; the run may go round more than once.
+has integer quotas close to the targets.  What a source's whole blocks lack to its target, or
+exceed it by, is settled in single words, so a small source has its share beside any large
+one.  A source's words are then a run, from a seeded start, over its documents in a seeded
+order; the run may go round more than once.
 """
 
 from __future__ import annotations
@@ -78,9 +80,8 @@ def mix_sources(
     """How many words of each document the mix takes, repeats counted.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
-    ``target`` and ``taken``.  ``blocks`` is how finely the mix is apportioned: a source is
-    off its target by about one block, ``1 / blocks`` of the mix.  Equal seeds give equal
-    mixes.
+    ``target`` and ``taken``.  ``blocks`` is how finely the mix is dealt to the shards; a source as a
+    whole is off its target by less than one word.  Equal seeds give equal mixes.
 
     A null source is a source.  A null or empty text has no words, and none are taken.  An
     empty table gives an empty result.
@@ -98,9 +99,12 @@ def mix_sources(
     block_words = max(1, -(-total // blocks))
     quotas = block_quotas(targets, max(1, round(total / block_words)), block_words, shards)
     words = quotas.groupBy("source").agg((F.sum("blocks") * block_words).alias("words"))
+    whole = F.coalesce("words", F.lit(0))
+    lacking = F.round(F.col("target") - whole).cast("long")
     plan = join_same(targets, words, ["source"], "left").select(
         "source", "source_size", "target",
-        F.least(F.coalesce("words", F.lit(0)), F.col("source_size") * MAX_REPEATS).alias("words"),
+        # At least one word, if the source has any.
+        F.greatest(whole + lacking, F.least("source_size", F.lit(1))).alias("words"),
     )
     placed = running_sum(rows, ["source"], F.col("size"), ["doc_id", "size"], "start", seed=seed)
     n, start = F.col("source_size"), F.col("start")
@@ -121,10 +125,20 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The mix itself: each document as often as it is taken, all columns as they were.
 
     The few documents that the run takes in part come whole if at least half of them is
-    taken.  Documents without words add none and come once.
+    taken.  Where that would leave nothing of a source, the one taken most comes once.
+    Documents without words add none and come once.
     """
-    mix = mix_sources(docs, id_col=id_col, text_col=text_col, **options)
-    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size")).cast("int")).otherwise(F.lit(1))
-    often = mix.groupBy(F.col("doc_id").alias(id_col)).agg(F.max(times).alias("_times")).filter("_times > 0")
+    mix = stored(mix_sources(docs, id_col=id_col, text_col=text_col, **options), "mix")
+    share = F.try_divide("taken", "size")
+    times = F.when(F.col("size") > 0, F.round(share).cast("int")).otherwise(F.lit(1))
+    counted = mix.select(F.col("doc_id").alias(id_col), "source", "size", share.alias("share"), times.alias("_times"))
+    lost = (
+        counted.filter("size > 0").groupBy("source").agg(F.max(F.struct("share", id_col)).alias("top"))
+        .filter("top.share > 0 AND round(top.share) = 0").select(f"top.{id_col}", F.lit(1).alias("_times"))
+    )
+    often = (
+        counted.select(id_col, "_times").unionByName(lost)
+        .groupBy(id_col).agg(F.max("_times").alias("_times")).filter("_times > 0")
+    )
     copies = F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy")
     return join_same(docs, often, [id_col]).select("*", copies).select(docs.columns)
