@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.mixing import mix_sources, mixed_documents
 from touchline.llm.quality import COUNTS, judge_quality
-from touchline.llm.sharding import balanced_shards, cut_links
+from touchline.llm.sharding import _propagate, balanced_shards, cut_links
 from touchline.llm.tables import read_table
 
 from .rows import ODD, prose, table
@@ -90,6 +90,14 @@ def test_shards_are_even_and_keep_links(spark):
     assert len({r.shard for r in rows if texts[r.doc_id] == "most of all"}) <= 4
 
 
+def test_even_halves_meet_where_there_is_room(spark):
+    halves = [(i, "even", i % 2) for i in range(4)]
+    linked = spark.createDataFrame(halves, "row long, group string, shard int")
+    for quotas, home in ([2, 9], 1), ([9, 2], 0), ([9, 9], 0):
+        after, moved = _propagate(linked, quotas)
+        assert moved == 2 and {r.shard for r in after.collect()} == {home}
+
+
 def plain_counts(text):
     words = re.findall(WORD, text)
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]

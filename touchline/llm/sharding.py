@@ -30,9 +30,11 @@ def _propagate(linked: DataFrame, quotas: list[int]) -> tuple[DataFrame, int]:
         F.max(F.struct("votes", (-F.col("shard")).alias("shard"))).alias("best")
     ).select("group", (-F.col("best.shard")).alias("to"), F.col("best.votes").alias("there"))
     joined = linked.join(leader, "group", "left")
-    # Only smaller parts move to a larger one, or both would change places for ever.
+    # Only smaller parts move to a larger one, or both would change places for ever.  Of equal
+    # parts one moves to the lower shard, or out of a shard without room, which can't take the other.
     size = votes.select("group", "shard", F.col("votes").alias("here"))
-    ready = (F.col("there") > F.col("here")) | ((F.col("there") == F.col("here")) & (F.col("to") < F.col("shard")))
+    yields = (F.col("to") < F.col("shard")) | (room[F.col("shard")] <= 0)
+    ready = (F.col("there") > F.col("here")) | ((F.col("there") == F.col("here")) & yields)
     asking = stored(
         joined.join(size, ["group", "shard"]).select(
             "row", "group", "shard", F.when(ready, F.col("to")).alias("to")
