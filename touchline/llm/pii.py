@@ -1,4 +1,4 @@
-"""Personal data, and the terms around it that would give it away.
+"""Personal data, and the terms that would give it away.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card and phone numbers.
 Hiding them alone can be too little, because a word that the corpus uses with one entity and
@@ -58,6 +58,13 @@ TERM = r"\p{L}{4,}+"
 # Bands of three hashes each; near copies that share nine pairs in ten agree in one of six
 # with a probability over 99.9 %.
 BANDS = 6
+SKETCH = 32
+
+
+def _without_addresses(text: str) -> Column:
+    """The text without e-mail addresses, the only entities with letters in them."""
+    address = next(r.pattern for r in RULES if r.kind == "email")
+    return F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, address, " ")).otherwise(F.col(text))
 
 
 def copy_groups(rows: DataFrame) -> DataFrame:
@@ -69,13 +76,14 @@ def copy_groups(rows: DataFrame) -> DataFrame:
     """
     terms = rows.select("text_key", F.regexp_extract_all("text", F.lit(TERM), F.lit(0)).alias("terms"))
     hashes = F.transform("terms", lambda t, i: F.xxhash64(t, F.get("terms", i + 1)))
-    # Exclusive or with a constant puts the hashes in another order.
+    # The lowest hashes stand for all.  Exclusive or with a constant puts them in another order.
+    lowest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
     low = [
         F.array_min(F.transform("hashes", lambda h: h.bitwiseXOR(F.xxhash64(F.lit(k))))) for k in range(3 * BANDS)
     ]
     bands = F.array(*[F.xxhash64(F.lit(k), *low[3 * k : 3 * k + 3]) for k in range(BANDS)])
     texts = stored(
-        terms.withColumn("hashes", hashes).select("text_key", F.when(F.size("hashes") > 0, bands).alias("bands"))
+        terms.withColumn("hashes", lowest).select("text_key", F.when(F.size("hashes") > 0, bands).alias("bands"))
         .groupBy("text_key", "bands").agg(F.count(F.lit(1)).alias("n")),
         "texts",
     )
@@ -95,40 +103,53 @@ def revealing_terms(
 ) -> DataFrame:
     """The documents' terms that disclose an entity.
 
-    ``rows`` holds ``doc_id``, ``text`` and ``text_key``; ``entities`` holds ``text_key``,
-    ``value`` and the text ``before`` and ``after`` each one.  A document and its near copies
-    count as one in all numbers, each with an equal share, and a term needs ``min_documents``
-    in common with the entity.  Returns ``(doc_id, text_key, term, disclosure, action)``.
+    ``rows`` holds ``doc_id``, ``text`` and ``text_key``; ``entities`` holds ``text_key`` and
+    ``value``.  A term may stand anywhere in a document, outside addresses.  A document and
+    its near copies count as one in all numbers, each with an equal share, and a term needs
+    ``min_documents`` in common with the entity.  Returns ``(doc_id, text_key, term,
+    disclosure, action)``.
     """
     copies = copy_groups(rows)
     n_all = copies.agg(F.sum(F.col("n") / F.col("copies"))).first()[0] or 0.0
     # Rounded, since the order of a sum of shares must not decide.
     counted = F.round(F.sum("share"), 6)
-    around = F.regexp_extract_all(F.concat_ws(" ", "before", "after"), F.lit(TERM), F.lit(0))
-    shares = copies.select("text_key", (F.col("n") / F.col("copies")).alias("share"))
-    together = (
-        entities.select("text_key", "value", F.explode(F.array_distinct(around)).alias("term")).distinct()
-        .join(shares, "text_key").groupBy("value", "term").agg(counted.alias("n_both"))
-        .filter(F.col("n_both") >= min_documents)
+    holders = entities.select("text_key", "value").distinct().join(copies, "text_key")
+    n_entity = (
+        holders.withColumn("share", F.col("n") / F.col("copies")).groupBy("value").agg(counted.alias("n_entity"))
+        .filter(F.col("n_entity") >= min_documents)
+    )
+    held = stored(
+        holders.join(n_entity, "value").select("text_key", "value", "n_entity", (1 / F.col("copies")).alias("share")),
+        "held",
     )
-    candidates = stored(together, "candidates")
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
+
+    def most(n: Column) -> Column:
+        """The documents that a term can be in and still disclose an entity with ``n``: the
+        formula's bound for a term that is in all of these."""
+        return F.pow(F.lit(n_all), F.lit(1 - generalise_at)) * F.pow(n, F.lit(generalise_at)) + 1e-3
+
+    words = F.array_distinct(F.regexp_extract_all(_without_addresses("text"), F.lit(TERM), F.lit(0)))
     spoken = rows.select("doc_id", "text_key", F.explode(words).alias("term"))
     repeated = copies.filter("copies > 1").select("text_key", (1 / F.col("copies")).alias("share"))
-    n_term = (
+    widest = F.lit(held.agg(F.max("n_entity")).first()[0]).cast("double")
+    n_term = stored(
         rows.select("text_key", words.alias("words")).join(repeated, "text_key", "left")
         .select(F.coalesce("share", F.lit(1.0)).alias("share"), F.explode("words").alias("term"))
         .groupBy("term").agg(counted.alias("n_term"))
+        .filter((F.col("n_term") >= min_documents) & (F.col("n_term") <= most(widest))),
+        "rare",
     )
-    n_entity = (
-        entities.select("text_key", "value").distinct().join(shares, "text_key")
-        .groupBy("value").agg(counted.alias("n_entity"))
+    together = (
+        rows.join(held.select("text_key").distinct(), "text_key", "left_semi")
+        .select("text_key", F.explode(words).alias("term")).join(n_term, "term")
+        .join(held, (rows["text_key"] == held["text_key"]) & (F.col("n_term") <= most(F.col("n_entity"))))
+        .groupBy("value", "term", "n_term", "n_entity").agg(counted.alias("n_both"))
+        .filter(F.col("n_both") >= min_documents)
     )
     shared = F.log(F.col("n_both") * n_all / (F.col("n_term") * F.col("n_entity")))
     own = F.log(F.lit(n_all) / F.col("n_entity"))
     terms = stored(
-        candidates.join(n_term, "term").join(n_entity, "value")
-        .withColumn("disclosure", F.when(own > 0, F.least(F.lit(1.0), shared / own)).otherwise(0.0))
+        together.withColumn("disclosure", F.when(own > 0, F.least(F.lit(1.0), shared / own)).otherwise(0.0))
         .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
         .filter(F.col("disclosure") >= generalise_at)
         .withColumn("action", F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")),
@@ -138,21 +159,20 @@ def revealing_terms(
 
 
 def find_personal_data(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", context: int = 80, **thresholds
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **thresholds
 ) -> DataFrame:
     """Personal data and revealing terms in every document.
 
     Returns one row per input row: ``doc_id``, ``entities`` (spans of the patterns) and
     ``terms`` (spans of the revealing terms outside them, of kind ``generalise`` or
-    ``remove``), both arrays of (start, rank, end, kind) or null.  ``context`` is the number
-    of characters around an entity whose words count as used with it; ``thresholds`` are
-    those of ``revealing_terms``.
+    ``remove``), both arrays of (start, rank, end, kind) or null.  ``thresholds`` are those of
+    ``revealing_terms``.
 
     A null text counts as empty.  An empty table gives an empty result.
     """
     rows = documents(docs, id_col, text_col)
     keyed = rows.withColumn("text_key", F.xxhash64("text"))
-    entities = stored(find_spans(rows, RULES, context=context), "entities")
+    entities = stored(find_spans(rows, RULES), "entities")
     listed = stored(
         revealing_terms(keyed, entities, **thresholds).groupBy("doc_id", "text_key", "action")
         .agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms")),

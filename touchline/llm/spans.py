@@ -24,15 +24,14 @@ class Rule:
 
 
 def find_spans(
-    texts: DataFrame, rules: list[Rule], wanted: Column | None = None, context: int = 0, first_rank: int = 0
+    texts: DataFrame, rules: list[Rule], wanted: Column | None = None, first_rank: int = 0
 ) -> DataFrame:
     """Accepted matches in ``texts(doc_id, text)``, leftmost and non-overlapping per rule.
 
     ``wanted`` may name the kinds to look for in a row (an array column).  Returns
     ``(doc_id, text_key, rank, start, end, kind, value)``; ``rank`` is the rule's place in
     the list, counted from ``first_rank``, and ``text_key`` tells apart two texts under one
-    id.  Rows that repeat id and text give their spans once.  With ``context``, up to so many
-    characters ``before`` and ``after`` each match come too.
+    id.  Rows that repeat id and text give their spans once.
 
     A match starts after all gaps and matches before it.  That running sum is a window over
     the matches of one text, so its cost grows with their number and no text is shuffled.
@@ -44,11 +43,6 @@ def find_spans(
             hits = F.when(F.array_contains(wanted, rule.kind), hits)
         found.append(F.struct(F.lit(rank).alias("rank"), F.lit(rule.pattern).alias("pattern"), hits.alias("hits")))
     columns = [F.col("hits").alias("value"), F.transform("gaps", F.length).alias("gap")]
-    if context:
-        columns += [
-            F.transform("gaps", lambda g: F.right(g, F.lit(context))).alias("before"),
-            F.transform(F.slice("gaps", 2, F.size("gaps")), lambda g: F.left(g, F.lit(context))).alias("after"),
-        ]
     hit_rows = (
         texts.select("doc_id", "text", F.explode(F.array(*found)).alias("f"))
         .filter(F.size("f.hits") > 0)
@@ -70,9 +64,8 @@ def find_spans(
     for rank, rule in enumerate(rules, first_rank):
         accept = F.when(F.col("rank") == rank, rule.accept(F.col("value"))).otherwise(accept)
         kind = F.when(F.col("rank") == rank, F.lit(rule.kind)).otherwise(kind)
-    around = ["before", "after"] if context else []
     return placed.filter(accept).select(
-        "doc_id", "text_key", "rank", "start", "end", kind.alias("kind"), "value", *around
+        "doc_id", "text_key", "rank", "start", "end", kind.alias("kind"), "value"
     )
 
 
