@@ -1,6 +1,7 @@
 """The document operators applied to the ``documents`` table of a data folder.
 
-Each function takes ``(spark, data_dir)`` and returns one row per document.
+Each function takes ``(spark, data_dir)`` and returns one row per document, unless it says
+otherwise.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.bpe import encode_documents
+from touchline.llm.collocations import mine_collocations
 from touchline.llm.exact_dedup import exact_duplicates
 from touchline.llm.licenses import scan_licenses
 from touchline.llm.mixing import mix_sources
+from touchline.llm.neighbours import learn_neighbourhood, score_by_neighbours
 from touchline.llm.pii import find_personal_data
 from touchline.llm.quality import judge_quality
 from touchline.llm.secrets import RULES as SECRET_RULES
@@ -23,10 +26,10 @@ from touchline.llm.simhash import near_duplicates
 from touchline.llm.spans import count_kind, span_list
 from touchline.llm.tables import read_table, scratch_path, stored
 from touchline.llm.toxicity import score_toxicity, train_toxicity
+from touchline.llm.whitening import whiten_embeddings
 
 TOXIC_FROM = 0.3
-# One labelled document in four is kept from training, to measure the scores on.
-FOLDS, HELD_OUT = 4, 2
+GOOD_FROM = 0.3
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -95,18 +98,47 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _held_out(doc_id: Column) -> Column:
-    return F.crc32(doc_id.cast("string")) % FOLDS == HELD_OUT
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training, to measure the scores on."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from three quarters of the labels."""
-    docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").filter(~_held_out(F.col("doc_id")))
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
+    labels = read_table(spark, data_dir, "labels").filter(~held_out)
     model = train_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
     return score_toxicity(docs, model).select(
-        "doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
-        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def document_neighbour_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, by the vote of labelled texts like it.
+
+    Four fifths of the labels take part.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
+    labels = read_table(spark, data_dir, "labels").filter(~held_out)
+    known = learn_neighbourhood(docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
+    scores = stored(score_by_neighbours(docs, known), "votes")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen leading whitened components of every usable vector, one row each."""
+    found = whiten_embeddings(read_table(spark, data_dir, "embeddings"))
+    # Null where the squared distance of a very large table passes 64 bits.
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest fixed phrases, one row each."""
+    return mine_collocations(read_table(spark, data_dir, "documents")).select(
+        "lang", "rank", "phrase", F.col("n").alias("a"), F.col("n_begin").alias("l"), F.col("n_rest").alias("r"),
+        F.col("total").alias("n"), "score",
     )
 
 
