@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import documents, small_batches, stored
+from touchline.llm.tables import documents, small_batches
 
 # Letter triples are counted in so many slots; further slots say how well a text compresses.
 SLOTS, REPEATING = 4096, 17
@@ -97,21 +97,23 @@ def latent_basis(rows: np.ndarray, rank: int, rounds: int = 8) -> np.ndarray:
     return (basis @ turn.T)[:, :rank].astype(np.float32)
 
 
-def learn_neighbourhood(labelled: DataFrame, sample: int = 4000) -> Neighbourhood:
-    """Place the labelled texts of ``labelled(text, quality)``.
+def learn_neighbourhood(
+    docs: DataFrame, labels: DataFrame, sample: int = 4000, id_col: str = "doc_id", text_col: str = "text"
+) -> Neighbourhood:
+    """Place the texts that ``labels(doc_id, quality)`` speaks of.
 
-    At most ``sample`` different texts are used, those with the smallest hash.  Rows without
-    a label are left out, and a text with both labels counts once for each.  Without any label
-    every text scores one half.
+    At most ``sample`` labels are used, those with the smallest hash of their id.  Null labels
+    are left out.  Repeated texts count once, or once for each label if they have both.
+    Without any label every text scores one half.
     """
-    texts = labelled.filter("quality IS NOT NULL").select(
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("quality").cast("int").alias("label")
+    mix = F.xxhash64("doc_id")
+    chosen = (
+        labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL")
+        .select("doc_id", F.col("quality").cast("int").alias("label")).distinct().orderBy(mix, "doc_id", "label").limit(sample)
     )
-    keys = texts.select(F.xxhash64("text").alias("key"), "label").distinct().orderBy("key", "label").limit(sample)
-    chosen = stored(
-        texts.withColumn("key", F.xxhash64("text")).join(F.broadcast(keys), ["key", "label"], "left_semi")
-        .dropDuplicates(["key", "label"]),
-        "labelled",
+    chosen = (
+        documents(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id")
+        .select(F.xxhash64("text").alias("key"), "label", "text").dropDuplicates(["key", "label"])
     )
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +122,7 @@ def learn_neighbourhood(labelled: DataFrame, sample: int = 4000) -> Neighbourhoo
             columns = [batch["key"], batch["label"], pa.array(found, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["key", "label", "described"])
 
-    with small_batches(labelled.sparkSession):
+    with small_batches(docs.sparkSession):
         rows = chosen.mapInArrow(describe_all, "key long, label int, described binary").toArrow()
     rows = rows.sort_by([("key", "ascending"), ("label", "ascending")])
     labels = rows["label"].to_numpy().astype(np.float64)

@@ -120,7 +120,7 @@ def document_neighbour_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
     labels = read_table(spark, data_dir, "labels").filter(~held_out)
-    known = learn_neighbourhood(docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
+    known = learn_neighbourhood(docs, labels)
     scores = stored(score_by_neighbours(docs, known), "votes")
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
