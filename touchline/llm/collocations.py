@@ -17,8 +17,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
+from itertools import islice
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import stored
+from touchline.llm.tables import small_batches, stored
 
 # What a byte is: part of a word, white space between words, or the end of a piece.
 LETTER, SPACE, END = 0, 1, 2
@@ -121,28 +121,33 @@ def words_of(texts: pa.Array, language: np.ndarray, polynomials: list[Polynomial
     )
 
 
-@dataclass
 class PhraseReader:
-    """Finds the phrases of ``length`` words whose beginning and end are in ``table``."""
+    """Finds phrases that may be frequent by what is known of shorter ones."""
 
-    length: int
-    table: np.ndarray | None
-    bits: int
-    polynomials: list[Polynomial] = field(default_factory=lambda: [Polynomial(b) for b in BASES])
+    def __init__(self, table: np.ndarray, bits: int, fingerprints: int = 1):
+        self.table, self.bits = table, bits
+        self.polynomials = [Polynomial(b) for b in BASES[:fingerprints]]
 
-    def _hashes(self, words: Words, first: np.ndarray, length: int, which: int) -> np.ndarray:
-        found = self.polynomials[which].spans(words.hashes[which], first, first + length)
-        return scrambled(found + words.language[first]) >> np.uint64(64 - self.bits if which == 0 else 0)
+    def words(self, batch: pa.RecordBatch) -> Words:
+        return words_of(batch["text"], batch["lang_key"].to_numpy().view(np.uint64), self.polynomials)
 
-    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word of every phrase, and the phrase's two fingerprints."""
-        first = np.arange(max(0, len(words.starts) - self.length + 1))
-        if self.length > 1:
-            parts = np.arange(max(0, len(words.starts) - self.length + 2))
-            known = in_table(self.table, self._hashes(words, parts, self.length - 1, 0), self.bits)
-            whole = words.piece[first] == words.piece[first + self.length - 1]
-            first = first[whole & known[:-1] & known[1:]]
-        return first, self._hashes(words, first, self.length, 0), self._hashes(words, first, self.length, 1)
+    def hashes(self, words: Words, first: np.ndarray, length: int, which: int = 0) -> np.ndarray:
+        found = self.polynomials[which].spans(words.hashes[which], first, first + length)
+        found = scrambled(found + words.language[first] + np.uint64(length))
+        return found >> np.uint64(64 - self.bits) if which == 0 else found
+
+    def phrases(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For lengths from 1 on, the first words of all phrases whose beginning and end are in
+        the table, and the phrases' fingerprints."""
+        first, length = np.arange(len(words.starts)), 1
+        while True:
+            hashes = self.hashes(words, first, length)
+            yield first, hashes
+            known = np.zeros(len(words.starts) + 1, bool)
+            known[first[in_table(self.table, hashes, self.bits)]] = True
+            first = np.flatnonzero(known[:-1] & known[1:])
+            first = first[words.piece[first] == words.piece[first + length]]
+            length += 1
 
 
 def in_table(table: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -161,76 +166,98 @@ def bit_table(frequent: DataFrame, bits: int) -> np.ndarray:
     return table
 
 
-# What is known of a phrase: its fingerprint, how often it occurs, the lowest and highest
-# second fingerprint, its language and one occurrence.
-FOUND = "phrase_hash long, n long, low long, high long, lang_key long, row_key long, start long, length long"
-
-
 def _merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-    """Rows in the order of ``FOUND`` with equal fingerprints made one."""
-    hashes, n, low, high, *rest = (np.concatenate(c) for c in zip(*parts))
-    if not len(hashes):
-        return [hashes, n, low, high, *rest]
+    """Columns of hashes, counts and others, with rows of equal hashes made one."""
+    hashes, n, *rest = (np.concatenate(c) for c in zip(*parts))
     order = np.argsort(hashes, kind="stable")
-    ranked = hashes[order]
-    at = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-    return [
-        ranked[at], np.add.reduceat(n[order], at), np.minimum.reduceat(low[order], at),
-        np.maximum.reduceat(high[order], at), *[c[order[at]] for c in rest],
-    ]
-
-
-def count_phrases(texts: DataFrame, length: int, table: np.ndarray | None, bits: int = 64) -> DataFrame:
-    """The columns of ``FOUND`` for every phrase of ``length`` words that ``table`` lets through."""
+    ranked = [c[order] for c in (hashes, *rest)]
+    new = np.ones(len(order), bool)
+    # The second fingerprint, where there is one, tells phrases with the same hash apart.
+    new[1:] = np.any([c[1:] != c[:-1] for c in ranked[:2]], axis=0)
+    at = np.flatnonzero(new)
+    counts = np.add.reduceat(n[order], at) if len(at) else n
+    return [ranked[0][at], counts, *[c[at] for c in ranked[1:]]]
+
+
+def _merging(batches: Iterator[list[np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The batches' columns with equal hashes added up, as far as ``HELD`` rows allow."""
+    held, size = [], 0
+    for columns in batches:
+        held.append(_merged([columns]))
+        size += len(held[-1][0])
+        if size > HELD:
+            held = [_merged(held)]
+            size = len(held[0][0])
+        if size > HELD // 2 and len(held) == 1:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, held.pop())), names)
+            size = 0
+    if held:
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, _merged(held))), names)
+
+
+def count_phrases(texts: DataFrame, length: int, table: np.ndarray, bits: int = 64) -> DataFrame:
+    """``(phrase_hash, n)`` for the phrases of ``length`` words that may be frequent."""
     shared = texts.sparkSession.sparkContext.broadcast(table)
-    names = [c.split()[0] for c in FOUND.split(", ")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = PhraseReader(length, shared.value, bits)
-        held, size = [], 0
-        for batch in batches:
-            words = words_of(batch["text"], batch["lang_key"].to_numpy().view(np.uint64), reader.polynomials)
-            first, hashes, second = reader.read(words)
-            second = second.view(np.int64)
-            last = first + length - 1
-            row = words.row[first]
-            # An occurrence's place counts from the start of its own text.
-            begin = np.concatenate([[0], np.cumsum(pc.binary_length(batch["text"]).to_numpy())])[row]
-            held.append(_merged([[
-                hashes.view(np.int64), np.ones(len(first), np.int64), second, second,
-                words.language[first].view(np.int64), batch["row_key"].to_numpy()[row],
-                words.starts[first] - begin, words.ends[last] - words.starts[first],
-            ]]))
-            size += len(held[-1][0])
-            if size > HELD:
-                held = [_merged(held)]
-                size = len(held[0][0])
-                if size > HELD // 2:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, held[0])), names)
-                    held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, _merged(held))), names)
+        reader = PhraseReader(shared.value, bits)
+
+        def found() -> Iterator[list[np.ndarray]]:
+            for batch in batches:
+                _, hashes = next(islice(reader.phrases(reader.words(batch)), length - 1, None))
+                yield [hashes.view(np.int64), np.ones(len(hashes), np.int64)]
+
+        yield from _merging(found(), ["phrase_hash", "n"])
+
+    counted = texts.mapInArrow(count, "phrase_hash long, n long")
+    return counted.groupBy("phrase_hash").agg(F.sum("n").alias("n"))
+
+
+def locate_phrases(texts: DataFrame, longest: int, table: np.ndarray, bits: int = 64) -> DataFrame:
+    """Count of every phrase in ``table``, its lowest and highest second fingerprint, its
+    language, and one occurrence: the text's ``row_key`` and the place among its bytes."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+    names = ["phrase_hash", "n", "second", "lang_key", "row_key", "start", "length"]
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PhraseReader(shared.value, bits, fingerprints=2)
+
+        def found() -> Iterator[list[np.ndarray]]:
+            for batch in batches:
+                words, keys = reader.words(batch), batch["row_key"].to_numpy()
+                begins = np.concatenate([[0], np.cumsum(pc.binary_length(batch["text"]).to_numpy())])
+                for length, (first, hashes) in enumerate(islice(reader.phrases(words), longest), 1):
+                    frequent = in_table(reader.table, hashes, bits)
+                    first, hashes = first[frequent], hashes[frequent]
+                    row = words.row[first]
+                    yield [
+                        hashes.view(np.int64), np.ones(len(first), np.int64),
+                        reader.hashes(words, first, length, 1).view(np.int64), words.language[first].view(np.int64),
+                        keys[row], words.starts[first] - begins[row], words.ends[first + length - 1] - words.starts[first],
+                    ]
+
+        yield from _merging(found(), names)
 
     # Every row's values of ``first`` come from the same occurrence.
-    one = [F.first(c).alias(c) for c in names[4:]]
-    return texts.mapInArrow(count, FOUND).groupBy("phrase_hash").agg(
-        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), *one
+    one = [F.first(c).alias(c) for c in names[3:]]
+    return texts.mapInArrow(locate, ", ".join(f"{c} long" for c in names)).groupBy("phrase_hash").agg(
+        F.sum("n").alias("n"), F.min("second").alias("low"), F.max("second").alias("high"), *one
     )
 
 
-def spell_phrases(texts: DataFrame, length: int, table: np.ndarray | None, bits: int, hashes: np.ndarray) -> DataFrame:
+def spell_phrases(texts: DataFrame, longest: int, table: np.ndarray, bits: int, hashes: np.ndarray) -> DataFrame:
     """``(lang_key, phrase, n)`` by text, for all phrases with one of these fingerprints."""
     shared = texts.sparkSession.sparkContext.broadcast((table, hashes))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = PhraseReader(length, shared.value[0], bits)
+        reader = PhraseReader(shared.value[0], bits)
         for batch in batches:
-            words = words_of(batch["text"], batch["lang_key"].to_numpy().view(np.uint64), reader.polynomials)
-            first, found, _ = reader.read(words)
-            data, times = words.letters.tobytes(), Counter()
-            for i in first[np.isin(found, shared.value[1])].tolist():
-                parts = [data[words.starts[j] : words.ends[j]] for j in range(i, i + length)]
-                times[int(words.language[i : i + 1].view(np.int64)[0]), b" ".join(parts).decode()] += 1
+            words, times = reader.words(batch), Counter()
+            data, language = words.letters.tobytes(), words.language.view(np.int64)
+            for length, (first, found) in enumerate(islice(reader.phrases(words), longest), 1):
+                for i in first[np.isin(found, shared.value[1])].tolist():
+                    parts = [data[words.starts[j] : words.ends[j]] for j in range(i, i + length)]
+                    times[int(language[i]), b" ".join(parts).decode()] += 1
             columns = [[k[0] for k in times], [k[1] for k in times], list(times.values())]
             arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, ["lang_key", "phrase", "n"])
@@ -244,21 +271,22 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, bits: int =
 
     ``texts`` has ``text``, ``lang_key`` and ``row_key``.
     """
-    table, pointers, spelled = None, [], []
+    often = F.col("n") >= min_count
+    table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
     for length in range(1, longest + 1):
-        counted = count_phrases(texts, length, table, bits)
-        frequent = stored(counted.filter(F.col("n") >= min_count), f"phrases_{length}")
-        pointers.append(frequent.filter("low = high"))
-        # Of N phrases about N**2 / 2**65 pairs meet, so this list is short at any size.
-        clashes = frequent.filter("low <> high").select("phrase_hash").toArrow()["phrase_hash"].to_numpy()
-        if len(clashes):
-            again = spell_phrases(texts, length, table, bits, clashes.view(np.uint64))
-            spelled.append(stored(again.filter(F.col("n") >= min_count), "spelled"))
-        table = bit_table(frequent, bits)
-        if not table.any():
+        with small_batches(texts.sparkSession):
+            more = bit_table(count_phrases(texts, length, table, bits).filter(often), bits)
+        if not more.any():
             break
-    found = [written_out(texts, reduce(DataFrame.unionByName, pointers)), *spelled]
-    return reduce(DataFrame.unionByName, found)
+        table |= more
+    located = stored(locate_phrases(texts, longest, table, bits).filter(often), "located")
+    # Of N phrases about N**2 / 2**65 pairs meet, so this list is short at any size.
+    clashes = located.filter("low <> high").select("phrase_hash").toArrow()["phrase_hash"].to_numpy()
+    found = written_out(texts, located.filter("low = high"))
+    if len(clashes):
+        again = spell_phrases(texts, longest, table, bits, clashes.view(np.uint64))
+        found = found.unionByName(again.filter(often))
+    return found
 
 
 def words_per_language(texts: DataFrame) -> DataFrame:
