@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import duckdb_rows, same_bag, spark_rows
 from tests.conftest import data_root
 from touchline.operators.cdc import merge_changes
 from touchline.operators.paths import lead_last_paid_click_asof
@@ -214,3 +215,21 @@ def test_hourly_paid_clicks_ignore_session_time_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == {(dt.datetime(2024, 3, 10, 2, 0), 1), (dt.datetime(2024, 3, 10, 3, 0), 1)}
+
+
+def test_waiting_leads_survive_a_restart(spark, odd, tmp_path):
+    """Alerts match a plain computation over all rows, also for changes that come late."""
+    leads_at, lead_files, leads = staged_stream(spark, odd, "leads", LEADS_SCHEMA, tmp_path)
+    changes_at, change_files, changes = staged_stream(spark, odd, "lead_changes", LEAD_CHANGES_SCHEMA, tmp_path)
+    table, alerts = KeyedTable(str(tmp_path / "state"), ["lead_id"]), str(tmp_path / "alerts")
+    for part in (slice(0, 1), slice(1, 3), slice(3, None)):
+        release(lead_files[part], leads_at)
+        release(change_files[part], changes_at)
+        streams.start_waiting_leads(leads(), changes(), table, alerts, str(tmp_path / "ckpt")).awaitTermination()
+    sql = """
+        SELECT lead_id, visitor_id, created_at, created_at + INTERVAL 24 HOUR AS due_at FROM leads l
+        WHERE status_id NOT IN (142, 143) AND created_at + INTERVAL 24 HOUR < (SELECT max(changed_at) FROM lead_changes)
+        AND NOT EXISTS (FROM lead_changes c WHERE c.lead_id = l.lead_id AND c.changed_at <= l.created_at + INTERVAL 24 HOUR
+                        AND (c.op = 'delete' OR c.status_id IS NOT NULL))"""
+    found, expected = spark_rows(spark.read.parquet(alerts))[1], duckdb_rows(odd, sql)[1]
+    assert len(expected) > 10 and same_bag(found, expected)[0]

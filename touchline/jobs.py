@@ -18,7 +18,8 @@ from touchline.operators import spend as spend_ops
 from touchline.operators import touches as touch_ops
 from touchline.operators import cdc
 from touchline.operators import paths as path_ops
-from touchline.plans import approx, attribution, insights, models, quality, reports, visitors
+from touchline.plans import approx, attribution, audiences, insights, models, pipeline, quality, reports, spending
+from touchline.plans import traffic, visitors
 from touchline.plans import leads as lead_reports
 from touchline.plans.dashboard import refresh_dashboard
 from touchline.sources import export, ingest
@@ -446,6 +447,75 @@ def offline_conversions_export(spark: SparkSession, data_dir: str, output_dir: s
     return stored
 
 
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits joined into real visits that end after half an hour without another hit."""
+    return traffic.visit_sessions(Tables(spark, data_dir).sessions)
+
+
+def traffic_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a source's traffic rose or fell for good."""
+    return traffic.traffic_level_shifts(Tables(spark, data_dir).sessions)
+
+
+def sales_pipeline_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads and amounts per sales status at the end of every day."""
+    return pipeline.sales_pipeline_daily(Tables(spark, data_dir).lead_changes)
+
+
+def lead_closing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of leads closed within each number of days after the ad visit, open leads included."""
+    t = Tables(spark, data_dir)
+    return pipeline.lead_closing_survival(t.sessions, t.leads, t.lead_changes)
+
+
+def visitor_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the daily visitor summaries and estimate every period's distinct visitors from them."""
+    summaries = audiences.daily_visitor_summaries(Tables(spark, data_dir).sessions)
+    stored = publish(spark, summaries, table_location(spark, "daily_visitor_summaries", output_dir, data_dir))
+    return audiences.visitor_reach(stored)
+
+
+def lookalike_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors without a lead who behave most like buyers, as an audience list."""
+    t = Tables(spark, data_dir)
+    return audiences.lookalike_visitors(t.sessions, t.leads)
+
+
+def frequent_click_patterns(spark: SparkSession, data_dir: str, output_dir: str | None = None, min_share: float = 0.03) -> DataFrame:
+    """Partial click sequences that many buyers share, and how often those who follow them buy."""
+    root = table_location(spark, "click_patterns", output_dir, data_dir)
+    return audiences.frequent_click_patterns(
+        visitor_journeys(spark, data_dir), lambda df, name: publish(spark, df, os.path.join(root, name)), min_share
+    )
+
+
+def lead_acquisition_cost(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What every single lead cost.
+
+    Spend that led to no lead goes to the table ``unassigned_spend``, so that nothing is lost.
+    """
+    t = Tables(spark, data_dir)
+    costs = publish(spark, spending.click_costs(t.sessions, t.leads, t.ads()), table_location(spark, "click_costs", output_dir, data_dir))
+    publish(spark, spending.unassigned_spend(costs), table_location(spark, "unassigned_spend", output_dir, data_dir))
+    return spending.lead_acquisition_cost(t.leads, costs)
+
+
+def ad_variant_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a campaign's ad variants really differ in how many visitors become leads."""
+    t = Tables(spark, data_dir)
+    return spending.ad_variant_test(t.sessions, t.leads)
+
+
+def budget_reallocation(spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: float | None = None) -> DataFrame:
+    """Propose how to divide next week's ad budget, by default as much as an average week's spend."""
+    t = Tables(spark, data_dir)
+    returns = publish(
+        spark, spending.campaign_returns(t.sessions, t.leads, t.ads()), table_location(spark, "campaign_returns", output_dir, data_dir)
+    )
+    weeks = publish(spark, spending.average_weeks(returns), table_location(spark, "campaign_weeks", output_dir, data_dir))
+    return spending.divide_budget(weeks, spending.spend_elasticity(returns), budget)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild every dashboard report table; returns one row per report with its row count."""
     t = Tables(spark, data_dir)
@@ -530,6 +600,15 @@ def stream_bot_alerts(spark: SparkSession, data_dir: str, output_dir: str | None
     return table.read(spark)
 
 
+def stream_waiting_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None, hours: float = 24) -> DataFrame:
+    root = _stream_root(spark, "stream_waiting_leads", data_dir, output_dir)
+    state, alerts = KeyedTable(os.path.join(root, "state"), ["lead_id"]), os.path.join(root, "alerts")
+    leads = stream_table(spark, table_path(data_dir, "leads"), LEADS_SCHEMA)
+    changes = stream_table(spark, table_path(data_dir, "lead_changes"), LEAD_CHANGES_SCHEMA)
+    streams.start_waiting_leads(leads, changes, state, alerts, os.path.join(root, "checkpoint"), hours).awaitTermination()
+    return spark.read.parquet(alerts)
+
+
 def stream_lead_attribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     root = _stream_root(spark, "stream_lead_attribution", data_dir, output_dir)
     leads = stream_table(spark, table_path(data_dir, "leads"), LEADS_SCHEMA)

@@ -69,3 +69,19 @@ def status_history(changes: DataFrame) -> DataFrame:
         nxt.alias("valid_to"),
         (is_last & (F.col("op") == "upsert")).alias("is_current"),
     )
+
+
+def status_stays(changes: DataFrame) -> DataFrame:
+    """The stays of every lead in a status: lead_id, status, and the change that began the stay.
+
+    Consecutive changes with the same status are one stay.  A deleted lead has the status NULL.
+    """
+    in_order = Window.partitionBy("lead_id").orderBy("changed_at", "change_id")
+    status = F.when(F.col("op") != "delete", F.col("status_id"))
+    return (
+        unique_changes(changes).select("lead_id", "change_id", "changed_at", status.alias("status"))
+        .withColumn("same", F.col("status").eqNullSafe(F.lag("status").over(in_order)))
+        .withColumn("first", F.row_number().over(in_order) == 1)
+        .where(F.col("first") | ~F.col("same"))
+        .select("lead_id", "status", "changed_at", "change_id")
+    )

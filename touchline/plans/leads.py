@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import LOST_STATUS, PAID_MEDIA, WON_STATUS
 from touchline.functions import day_of, epoch_micros, is_won
-from touchline.operators.cdc import merge_changes, unique_changes
+from touchline.operators.cdc import merge_changes, status_stays
 from touchline.operators.medians import group_medians
 from touchline.operators.sequence import running_max
 from touchline.operators.touches import last_touch_per_visitor
@@ -82,13 +82,7 @@ def lead_status_transitions(changes: DataFrame) -> DataFrame:
     ``share`` is relative to all moves away from ``from_status``.
     """
     in_order = Window.partitionBy("lead_id").orderBy("changed_at", "change_id")
-    status = F.when(F.col("op") != "delete", F.col("status_id"))
-    stays = (
-        unique_changes(changes).select("lead_id", "change_id", "changed_at", status.alias("from_status"))
-        .withColumn("same", F.col("from_status").eqNullSafe(F.lag("from_status").over(in_order)))
-        .withColumn("first", F.row_number().over(in_order) == 1)
-        .where(F.col("first") | ~F.col("same"))
-    )
+    stays = status_stays(changes).withColumnRenamed("status", "from_status")
     moves = (
         stays.withColumn("to_status", F.lead("from_status").over(in_order))
         .withColumn("moved_at", F.lead("changed_at").over(in_order))

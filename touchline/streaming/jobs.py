@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.config import PAID_MEDIA, UTM, VISIT_UTM, WON_STATUS
+from touchline.config import LOST_STATUS, PAID_MEDIA, UTM, VISIT_UTM, WON_STATUS
 from touchline.functions import day_of, epoch_micros, hour_start, is_paid
 from touchline.operators.attribution import attribute_leads
 from touchline.operators.cdc import LEAD_STATE, merge_changes
@@ -107,6 +107,44 @@ def leads_with_changes(spark: SparkSession, leads: DataFrame, table: KeyedTable)
     return merge_changes(leads, table.read(spark))
 
 
+def start_waiting_leads(
+    leads: DataFrame, changes: DataFrame, table: KeyedTable, alerts: str, checkpoint: str,
+    hours: float = 24, available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the table ``alerts`` of open leads that nobody has dealt with in time.
+
+    The state is one row per lead: the lead itself, its first answer and its last change.  All
+    three are minima or maxima, so arrival order and redeliveries don't matter, and a late
+    change withdraws the alert that it disproves.  Each batch stores the leads it touched and
+    writes the alerts anew, since time moves on for the others too.
+    """
+    answer = F.when((F.col("op") == "delete") | F.col("status_id").isNotNull(), F.col("changed_at"))
+    arrived = leads.select("lead_id", F.struct("visitor_id", "created_at", "status_id").alias("lead")).unionByName(
+        changes.select("lead_id", "changed_at", answer.alias("answered_at")), allowMissingColumns=True
+    )
+    state = arrived.groupBy("lead_id").agg(
+        F.max("lead").alias("lead"), F.min("answered_at").alias("first_answer"), F.max("changed_at").alias("last_change")
+    )
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        table.write_batch(df, f"{batch_id:012d}")
+        overwrite(waiting_leads(table.read(df.sparkSession), hours), alerts)
+
+    return _start(state.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def waiting_leads(state: DataFrame, hours: float, closed: Sequence[int] = (WON_STATUS, LOST_STATUS)) -> DataFrame:
+    """Open leads without an answer within ``hours``, as far as the change feed has come."""
+    now = state.agg(F.max("last_change").alias("now"))
+    due = F.col("lead.created_at") + F.make_dt_interval(secs=F.lit(hours * 3600))
+    late = F.coalesce(F.col("first_answer") > F.col("due_at"), F.lit(True))
+    return (
+        state.where(F.col("lead").isNotNull() & ~F.col("lead.status_id").isin(*closed)).withColumn("due_at", due)
+        .join(F.broadcast(now), F.col("due_at") < F.col("now")).where(late)
+        .select("lead_id", "lead.visitor_id", "lead.created_at", "due_at")
+    )
+
+
 def start_hourly_paid_clicks(
     sessions: DataFrame,
     table: KeyedTable,
