@@ -1,3 +1,5 @@
+import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -40,6 +42,32 @@ def test_scores_on_held_out_labels(spark, sf_mid):
     assert above > 0.93 and (clean < 0.3).mean() > 0.97 and (toxic >= 0.3).mean() > 0.7
 
 
+# The insults of the labelled English texts.
+INSULTS = re.compile("trash|pathetic|idiot|worthless|disgusting|stupid|clown|loser|scum|moron", re.I)
+
+
+def disguised(word, pick):
+    """``word`` with one letter masked or two marks inserted."""
+    at = pick.randrange(1, len(word))
+    if pick.random() < 0.5:
+        return word[:at] + pick.choice("*#0") + word[at + 1 :]
+    end = pick.randrange(at, len(word))
+    return f"{word[:at]}-{word[at:end]}-{word[end:]}"
+
+
+def test_disguised_insults_count(spark, sf_mid):
+    """The disguises are made up for the test."""
+    folder = sf_mid.replace("sf0.01", "sf0.1")
+    labelled = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id").repartition(8)
+    model = train_toxicity(labelled.filter("doc_id % 4 != 1"), sample=3000)
+    pick = random.Random(6)
+    test = labelled.filter("doc_id % 4 = 1 AND toxic = 1").select("doc_id", "text").collect()
+    rows = [(r.doc_id, INSULTS.sub(lambda m: disguised(m[0], pick), r.text)) for r in test if INSULTS.search(r.text)]
+    assert len(rows) > 50
+    scores = score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).toPandas().score
+    assert (scores >= 0.3).mean() >= 0.9
+
+
 def test_odd_rows_and_missing_classes(spark):
     """Insults are made up for the test."""
     texts = ODD + [prose(i, 30) for i in range(40)] + [prose(i, 30) + " blurgwit " + prose(i, 5) for i in range(40)]

@@ -25,12 +25,15 @@ from touchline.llm.tables import documents, stored
 
 # Length of the shared sequences, and the price of each letter that they span.
 LENGTH = 4
-DECAY = 0.6
+DECAY = 0.9
 # Longer words are compared in overlapping pieces of this length.
 LONGEST = 24
-# Kernel values below this are chance, and so is any likeness without this share of letters.
-CLOSE = 0.4
-SHARED = 0.8
+# A word counts fully for a landmark from the second value on, and not at all up to the first.
+# With one letter masked or two inserted, half of all insults have 0.46 or more to their plain
+# form; of 20,000 clean words the closest has 0.23 on average.
+CHANCE, DISGUISED = 0.25, 0.4
+# Words that lack more of a landmark's letters are other words, not disguises.
+SHARED = 0.75
 CACHE_WORDS = 400_000
 # Letters spelled out one by one, as in "i d i o t".
 SPELLED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\S)")
@@ -89,6 +92,11 @@ def subsequence_kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total
 
 
+def closeness(kernel: np.ndarray) -> np.ndarray:
+    """Kernel values from 0 for chance likeness to 1 for the same word, disguised or not."""
+    return np.clip((kernel - CHANCE) / (DISGUISED - CHANCE), 0, 1)
+
+
 class LandmarkKernel:
     """Kernel values of texts with a few landmark words, remembering words within a bound."""
 
@@ -131,7 +139,7 @@ class LandmarkKernel:
         values = np.concatenate([self.between(flat[i : i + 20_000]) for i in range(0, len(flat), 20_000)])
         starts = np.cumsum([0, *map(len, parts[:-1])])
         best = np.maximum.reduceat(values, starts, axis=0)
-        best[best < CLOSE] = 0
+        best = closeness(best)
         for word, row, some in zip(words, best, best.any(axis=1)):
             self.known[word] = len(self.rows) if some else -1
             if some:
@@ -252,7 +260,7 @@ def train_toxicity(
     x = np.array([r["kernel"] for r in found], np.float64)
     y = np.array([r["toxic"] for r in found])
     kernel = LandmarkKernel(names)
-    among = kernel.between(["^" + z for z in names]).astype(np.float64)
+    among = closeness(kernel.between(["^" + z for z in names])).astype(np.float64)
     value, vector = np.linalg.eigh((among + among.T) / 2)
     whiten = vector / np.sqrt(np.maximum(value, 0.05)) @ vector.T
     w = _fit_svm(x @ whiten, y, cost)
