@@ -43,5 +43,18 @@ def test_a_passage_is_cut_alike_in_other_surroundings():
     assert sum(map(len, set(one) & set(two))) > 0.8 * len(passage)
 
 
+def test_very_long_runs(spark):
+    """Such texts are made up for the test."""
+    chinese = "".join(random.Random(3).choices("的一是在不了有和人这中大为上个国我以要他", k=300_000))
+    check(table(spark, [" " * 1_100_000, "a" + "\n" * 1_100_000 + " b", chinese, "ab" * 200_000, "x" + " " * 70_000 + "x"]))
+
+
+def test_chinese_passages_are_cut_alike():
+    pick = random.Random(5)
+    text = "".join(pick.choices("的一是在不了有和人这中大为上个国我以要他，。", k=40_000))
+    one, two = pieces(text), pieces("他说：" + text[7000:])
+    assert "".join(one) == text and sum(map(len, set(one) & set(two))) > 0.7 * len(text)
+
+
 def test_empty_table(spark):
     assert encode_documents(table(spark, []), tokenizer_path()).count() == 0

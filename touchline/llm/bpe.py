@@ -6,8 +6,8 @@ task and then looked up.  Documents that share a line are first brought to the s
 
 A chunk's own encoding can be wrong at its ends, where a word may be cut in two.  Each join
 is repaired by encoding it again, widened on both sides to the next place where the
-encodings of left and right part agree with that of the whole: between a word and the space
-or line break after it, which no token crosses.
+encodings of left and right part agree with that of the whole: between a word and the space,
+line break or wide punctuation mark after it, which no token crosses.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,10 @@ ENCODE_CHARS = 500_000
 
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-AGREED = re.compile(r"(?<=\w)(?=[ \n])")
+AFTER_WORD = " \n。，、！？；："
+AGREED = re.compile(rf"(?<=\w)(?=[ \n])|(?<=[^\W_])(?=[{AFTER_WORD}])")
+# Longer pieces, such as a million spaces in a row, are more than the fast encoder can take.
+LONGEST_PIECE = 20_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,12 +67,11 @@ def pieces(text: str) -> list[str]:
     Encoding the pieces one by one gives the encoding of the whole text.  A chunk without a
     place where encodings agree becomes part of the join.
     """
-    out, done, joining = [], 0, 0
+    out, done, joining, agreed = [], 0, 0, 0
     for cut in [*cut_points(text), len(text)]:
-        first = AGREED.search(text, max(joining, done))
-        if joining and first and first.start() <= cut:
-            out.append(text[done : first.start()])
-            done, joining = first.start(), 0
+        if joining and agreed <= cut:
+            out.append(text[done:agreed])
+            done, joining = agreed, 0
         if cut == len(text):
             break
         if not joining:
@@ -77,6 +80,8 @@ def pieces(text: str) -> list[str]:
                 out.append(text[done:last])
                 done = last
             joining = cut
+            following = AGREED.search(text, cut)
+            agreed = following.start() if following else len(text) + 1
     if done < len(text):
         out.append(text[done:])
     return out
@@ -85,7 +90,7 @@ def pieces(text: str) -> list[str]:
 def _last_agreed(text: str, low: int, high: int) -> int:
     """The last place in ``low..high`` where encodings agree, or ``low``."""
     for at in range(high, low, -1):
-        if text[at : at + 1] in (" ", "\n") and AGREED.match(text, at):
+        if text[at : at + 1] in AFTER_WORD and AGREED.match(text, at):
             return at
     return low
 
@@ -122,18 +127,32 @@ def load_tokenizer(path: str):
 class ChunkEncoder:
     """Encodes texts piece by piece and remembers the pieces, within a bound."""
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer_path: str):
+        self.path = tokenizer_path
+        self.tokenizer = load_tokenizer(tokenizer_path)
         self.known: dict[str, np.ndarray] = {}
         self.chars = 0
 
+    @cached_property
+    def patient(self):
+        from tokenizers import Tokenizer
+
+        plain = Tokenizer.from_file(self.path)
+        plain.no_truncation()
+        plain.no_padding()
+        return plain
+
+    def _encode(self, piece: str) -> np.ndarray:
+        if len(piece) > LONGEST_PIECE:
+            return np.array(self.patient.encode(piece, add_special_tokens=False).ids, np.int32)
+        return self.tokenizer.encode_to_numpy(piece, allowed_special="all").astype(np.int32)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if self.chars > CACHE_CHARS:
             self.known, self.chars = {}, 0
         parts = [pieces(t) for t in texts]
         for piece in {p for ps in parts for p in ps}.difference(self.known):
-            ids = self.tokenizer.encode_to_numpy(piece, allowed_special="all")
-            self.known[piece] = ids.astype(np.int32)
+            self.known[piece] = self._encode(piece)
             self.chars += len(piece)
         none = np.zeros(0, np.int32)
         return [np.concatenate([self.known[p] for p in ps]) if ps else none for ps in parts]
@@ -164,7 +183,7 @@ def encode_documents(
     columns = ["doc_id", "ids", *["decoded"] * decode]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(load_tokenizer(tokenizer_path))
+        encoder = ChunkEncoder(tokenizer_path)
         for batch in batches:
             at = 0
             for texts in _groups(batch.column("text").to_pylist()):
