@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm.mixing import mix_sources, mixed_documents
+from touchline.llm.mixing import block_quotas, mix_sources, mixed_documents, shard_words
 from touchline.llm.quality import COUNTS, judge_quality
 from touchline.llm.sharding import _propagate, balanced_shards, cut_links
 from touchline.llm.tables import read_table
@@ -64,6 +64,33 @@ def test_small_sources_stay_beside_large_ones(spark):
     assert {r.doc_id for r in even.collect()} == {0, 1, 2}
 
 
+def test_quotas_go_to_the_highest_quotients(spark):
+    want = {"a": 530.0, "b": 241.5, "c": 17.0, None: 99.0}
+    targets = spark.createDataFrame(list(want.items()), "source string, target double")
+    seats, shares = Counter(), Counter()
+    for i in range(40):
+        best = max(sorted(want, key=lambda s: (s is None, s or "")), key=lambda s: want[s] / (2 * seats[s] + 1))
+        seats[best] += 1
+        shares[best, i % 4] += 1
+    found = {(r.source, r.shard): r.blocks for r in block_quotas(targets, 40, 22, 4).collect()}
+    assert found == dict(shares)
+    # Sources with few blocks divide theirs again, down to words.
+    words = Counter()
+    for r in shard_words(targets, blocks=40, shards=4, settled=8).collect():
+        words[r.source] += r.words
+    assert words["a"] == seats["a"] * 22 and words["b"] == seats["b"] * 22
+    assert abs(words["c"] - 17) <= 1 and words[None] in (seats[None] * 22, 99)
+
+
+def test_quotas_decide_the_mix(spark, monkeypatch):
+    docs = spark.range(600).selectExpr("id AS doc_id", "repeat('word ', 100) AS text", "concat('s', id % 3) AS source")
+    before = {r.source: r.taken for r in mix_sources(docs).groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    half = lambda *args: shard_words(*args).withColumn("words", F.floor(F.col("words") / 2))
+    monkeypatch.setattr("touchline.llm.mixing.shard_words", half)
+    after = {r.source: r.taken for r in mix_sources(docs).groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    assert all(after[s] == pytest.approx(before[s] / 2, abs=9) for s in before)
+
+
 def test_mixed_documents_come_as_often_as_taken(spark):
     docs = table(spark, [None, ""] + [prose(i, 50) for i in range(60)])
     mixed = mixed_documents(docs)

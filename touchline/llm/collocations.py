@@ -18,16 +18,15 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import small_batches, stored
+from touchline.llm.tables import stored
 
 # What a byte is: part of a word, white space between words, or the end of a piece.
 LETTER, SPACE, END = 0, 1, 2
@@ -39,6 +38,10 @@ KINDS[list(b".,;:!?\n\x0b\x0c\r")] = END
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 RUN = 1 << 18
 TABLE_BITS = 27
+# Texts are dealt to 2**PORTION_BITS portions, small numbers that add little to the shuffle.
+PORTION_BITS = 12
+# Of the second fingerprint so many bits are compared.
+SECOND_BITS = 36
 # Different phrases that a task holds before it hands them on.
 HELD = 1_000_000
 # A hot language is ranked in so many parts first.
@@ -124,12 +127,12 @@ def words_of(texts: pa.Array, language: np.ndarray, polynomials: list[Polynomial
 class PhraseReader:
     """Finds phrases that may be frequent by what is known of shorter ones."""
 
-    def __init__(self, table: np.ndarray, bits: int, fingerprints: int = 1):
+    def __init__(self, table: np.ndarray, bits: int):
         self.table, self.bits = table, bits
-        self.polynomials = [Polynomial(b) for b in BASES[:fingerprints]]
+        self.polynomials = [Polynomial(b) for b in BASES]
 
-    def words(self, batch: pa.RecordBatch) -> Words:
-        return words_of(batch["text"], batch["lang_key"].to_numpy().view(np.uint64), self.polynomials)
+    def words(self, batch: pa.RecordBatch, fingerprints: int = 1) -> Words:
+        return words_of(batch["text"], batch["lang_key"].to_numpy().view(np.uint64), self.polynomials[:fingerprints])
 
     def hashes(self, words: Words, first: np.ndarray, length: int, which: int = 0) -> np.ndarray:
         found = self.polynomials[which].spans(words.hashes[which], first, first + length)
@@ -144,23 +147,23 @@ class PhraseReader:
             hashes = self.hashes(words, first, length)
             yield first, hashes
             known = np.zeros(len(words.starts) + 1, bool)
-            known[first[in_table(self.table, hashes, self.bits)]] = True
+            known[first[in_table(self.table, self.slots(hashes))]] = True
             first = np.flatnonzero(known[:-1] & known[1:])
             first = first[words.piece[first] == words.piece[first + length]]
             length += 1
 
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes >> np.uint64(max(0, self.bits - TABLE_BITS))
 
-def in_table(table: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
-    slot = hashes >> np.uint64(max(0, bits - TABLE_BITS))
-    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
+def in_table(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-def bit_table(frequent: DataFrame, bits: int) -> np.ndarray:
-    """One bit for every fingerprint of ``frequent``, at most 16 MB whatever their number."""
-    slot = F.shiftrightunsigned("phrase_hash", max(0, bits - TABLE_BITS))
+
+def bit_table(slots: DataFrame) -> np.ndarray:
+    """One bit for every ``slot``, 16 MB whatever their number."""
     word = F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))")
-    rows = frequent.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(word.alias("word"))
-    found = rows.toArrow()
+    found = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(word.alias("word")).toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
     table[found["at"].to_numpy()] = found["word"].to_numpy().view(np.uint64)
     return table
@@ -172,14 +175,14 @@ def _merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     order = np.argsort(hashes, kind="stable")
     ranked = [c[order] for c in (hashes, *rest)]
     new = np.ones(len(order), bool)
-    # The second fingerprint, where there is one, tells phrases with the same hash apart.
+    # The next column tells phrases with the same hash apart.
     new[1:] = np.any([c[1:] != c[:-1] for c in ranked[:2]], axis=0)
     at = np.flatnonzero(new)
     counts = np.add.reduceat(n[order], at) if len(at) else n
     return [ranked[0][at], counts, *[c[at] for c in ranked[1:]]]
 
 
-def _merging(batches: Iterator[list[np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _merging(batches: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
     """The batches' columns with equal hashes added up, as far as ``HELD`` rows allow."""
     held, size = [], 0
     for columns in batches:
@@ -189,60 +192,85 @@ def _merging(batches: Iterator[list[np.ndarray]], names: list[str]) -> Iterator[
             held = [_merged(held)]
             size = len(held[0][0])
         if size > HELD // 2 and len(held) == 1:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, held.pop())), names)
+            yield held.pop()
             size = 0
     if held:
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, _merged(held))), names)
+        yield _merged(held)
 
 
 def count_phrases(texts: DataFrame, length: int, table: np.ndarray, bits: int = 64) -> DataFrame:
-    """``(phrase_hash, n)`` for the phrases of ``length`` words that may be frequent."""
+    """The phrases of ``length`` words that may be frequent, by fingerprint.
+
+    ``n`` is their count, ``low`` and ``high`` are the lowest and highest second fingerprint,
+    and ``portion`` is one in which they occur.  Tasks have already added up what they can, so
+    each row goes straight to the task of its fingerprint.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(table)
+    names = ["phrase_hash", "n", "second"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = PhraseReader(shared.value, bits)
 
         def found() -> Iterator[list[np.ndarray]]:
             for batch in batches:
-                _, hashes = next(islice(reader.phrases(reader.words(batch)), length - 1, None))
-                yield [hashes.view(np.int64), np.ones(len(hashes), np.int64)]
+                words = reader.words(batch, fingerprints=2)
+                first, hashes = next(islice(reader.phrases(words), length - 1, None))
+                second = reader.hashes(words, first, length, 1) >> np.uint64(64 - SECOND_BITS)
+                portion = batch["portion"].to_numpy()[words.row[first]]
+                yield [hashes.view(np.int64), np.ones(len(first), np.int64), second.view(np.int64), portion]
+
+        for hashes, n, second, portion in _merging(found()):
+            columns = [hashes, n, second << PORTION_BITS | portion]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
+
+    found = texts.mapInArrow(count, ", ".join(f"{c} long" for c in names)).repartition("phrase_hash")
+    totals = found.groupBy("phrase_hash").agg(F.sum("n").alias("n"), F.min("second").alias("low"), F.max("second").alias("high"))
+    return totals.select(
+        "phrase_hash", "n", F.shiftright("low", PORTION_BITS).alias("low"), F.shiftright("high", PORTION_BITS).alias("high"),
+        F.col("low").bitwiseAND((1 << PORTION_BITS) - 1).alias("portion"),
+    )
 
-        yield from _merging(found(), ["phrase_hash", "n"])
 
-    counted = texts.mapInArrow(count, "phrase_hash long, n long")
-    return counted.groupBy("phrase_hash").agg(F.sum("n").alias("n"))
+def _place(slot: Column | np.ndarray, portion: Column | np.ndarray) -> Column | np.ndarray:
+    """The slot of a phrase in one portion of the texts."""
+    if isinstance(slot, np.ndarray):
+        return slot ^ (portion.view(np.uint64) << np.uint64(TABLE_BITS - PORTION_BITS))
+    return slot.bitwiseXOR(F.shiftleft(portion, TABLE_BITS - PORTION_BITS))
 
 
-def locate_phrases(texts: DataFrame, longest: int, table: np.ndarray, bits: int = 64) -> DataFrame:
-    """Count of every phrase in ``table``, its lowest and highest second fingerprint, its
-    language, and one occurrence: the text's ``row_key`` and the place among its bytes."""
-    shared = texts.sparkSession.sparkContext.broadcast(table)
-    names = ["phrase_hash", "n", "second", "lang_key", "row_key", "start", "length"]
+def _spelled(words: Words, first: np.ndarray, length: int) -> Iterator[str]:
+    """The phrases that begin at the words ``first``, with single spaces."""
+    for i in first.tolist():
+        yield b" ".join(words.letters[words.starts[j] : words.ends[j]].tobytes() for j in range(i, i + length)).decode()
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = PhraseReader(shared.value, bits, fingerprints=2)
 
-        def found() -> Iterator[list[np.ndarray]]:
-            for batch in batches:
-                words, keys = reader.words(batch), batch["row_key"].to_numpy()
-                begins = np.concatenate([[0], np.cumsum(pc.binary_length(batch["text"]).to_numpy())])
-                for length, (first, hashes) in enumerate(islice(reader.phrases(words), longest), 1):
-                    frequent = in_table(reader.table, hashes, bits)
-                    first, hashes = first[frequent], hashes[frequent]
-                    row = words.row[first]
-                    yield [
-                        hashes.view(np.int64), np.ones(len(first), np.int64),
-                        reader.hashes(words, first, length, 1).view(np.int64), words.language[first].view(np.int64),
-                        keys[row], words.starts[first] - begins[row], words.ends[first + length - 1] - words.starts[first],
-                    ]
-
-        yield from _merging(found(), names)
-
-    # Every row's values of ``first`` come from the same occurrence.
-    one = [F.first(c).alias(c) for c in names[3:]]
-    return texts.mapInArrow(locate, ", ".join(f"{c} long" for c in names)).groupBy("phrase_hash").agg(
-        F.sum("n").alias("n"), F.min("second").alias("low"), F.max("second").alias("high"), *one
-    )
+def locate_phrases(
+    texts: DataFrame, longest: int, table: np.ndarray, places: np.ndarray, bits: int = 64
+) -> DataFrame:
+    """``(phrase_hash, words, lang_key, phrase)``: frequent phrases as text.
+
+    ``places`` has the portion of the texts to look for each in.  Phrases that only seem to be
+    in it come along.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((table, places))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PhraseReader(shared.value[0], bits)
+        for batch in batches:
+            words, portions = reader.words(batch), batch["portion"].to_numpy()
+            for length, (first, hashes) in enumerate(islice(reader.phrases(words), longest), 1):
+                here = in_table(shared.value[1], _place(reader.slots(hashes), portions[words.row[first]]))
+                hashes, once = np.unique(hashes[here], return_index=True)
+                first = first[here][once]
+                yield pa.RecordBatch.from_pydict({
+                    "phrase_hash": pa.array(hashes.view(np.int64)),
+                    "words": pa.array(np.full(len(first), length, np.int32)),
+                    "lang_key": pa.array(words.language[first].view(np.int64)),
+                    "phrase": pa.array(_spelled(words, first, length), pa.string()),
+                })
+
+    found = texts.mapInArrow(locate, "phrase_hash long, words int, lang_key long, phrase string")
+    return found.dropDuplicates(["phrase_hash", "words"])
 
 
 def spell_phrases(texts: DataFrame, longest: int, table: np.ndarray, bits: int, hashes: np.ndarray) -> DataFrame:
@@ -253,11 +281,9 @@ def spell_phrases(texts: DataFrame, longest: int, table: np.ndarray, bits: int,
         reader = PhraseReader(shared.value[0], bits)
         for batch in batches:
             words, times = reader.words(batch), Counter()
-            data, language = words.letters.tobytes(), words.language.view(np.int64)
             for length, (first, found) in enumerate(islice(reader.phrases(words), longest), 1):
-                for i in first[np.isin(found, shared.value[1])].tolist():
-                    parts = [data[words.starts[j] : words.ends[j]] for j in range(i, i + length)]
-                    times[int(language[i]), b" ".join(parts).decode()] += 1
+                first = first[np.isin(found, shared.value[1])]
+                times.update(zip(words.language[first].view(np.int64).tolist(), _spelled(words, first, length)))
             columns = [[k[0] for k in times], [k[1] for k in times], list(times.values())]
             arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, ["lang_key", "phrase", "n"])
@@ -269,20 +295,27 @@ def spell_phrases(texts: DataFrame, longest: int, table: np.ndarray, bits: int,
 def frequent_phrases(texts: DataFrame, min_count: int, longest: int, bits: int = 64) -> DataFrame:
     """``(lang_key, phrase, n)`` for phrases of up to ``longest`` words.
 
-    ``texts`` has ``text``, ``lang_key`` and ``row_key``.
+    ``texts`` has ``text``, ``lang_key`` and ``portion``.
     """
-    often = F.col("n") >= min_count
-    table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
+    often, slot = F.col("n") >= min_count, F.shiftrightunsigned("phrase_hash", max(0, bits - TABLE_BITS))
+    table, counted = np.zeros(1 << (TABLE_BITS - 6), np.uint64), []
     for length in range(1, longest + 1):
-        with small_batches(texts.sparkSession):
-            more = bit_table(count_phrases(texts, length, table, bits).filter(often), bits)
+        found = count_phrases(texts, length, table, bits).filter(often).withColumn("words", F.lit(length))
+        counted.append(stored(found, f"phrases_{length}"))
+        more = bit_table(counted[-1].select(slot.alias("slot")))
         if not more.any():
             break
         table |= more
-    located = stored(locate_phrases(texts, longest, table, bits).filter(often), "located")
+    frequent = reduce(DataFrame.unionByName, counted)
+    places = bit_table(frequent.select(_place(slot, F.col("portion")).alias("slot")))
+    located = stored(locate_phrases(texts, longest, table, places, bits), "located")
+    by_hash = frequent.groupBy("phrase_hash").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("words").alias("words")
+    )
+    single = by_hash.filter("low = high").join(located, ["phrase_hash", "words"])
+    found = single.select("lang_key", "phrase", "n")
     # Of N phrases about N**2 / 2**65 pairs meet, so this list is short at any size.
-    clashes = located.filter("low <> high").select("phrase_hash").toArrow()["phrase_hash"].to_numpy()
-    found = written_out(texts, located.filter("low = high"))
+    clashes = by_hash.filter("low <> high").select("phrase_hash").toArrow()["phrase_hash"].to_numpy()
     if len(clashes):
         again = spell_phrases(texts, longest, table, bits, clashes.view(np.uint64))
         found = found.unionByName(again.filter(often))
@@ -301,16 +334,6 @@ def words_per_language(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang_key long, total long").groupBy("lang_key").agg(F.sum("total").alias("total"))
 
 
-def written_out(texts: DataFrame, pointers: DataFrame) -> DataFrame:
-    """``(lang_key, phrase, n)``: the text that each pointer leads to, as words and single spaces."""
-    wanted = texts.join(pointers.select("row_key").distinct(), "row_key", "left_semi")
-    # A repeated row is needed once.
-    single = wanted.select("row_key", F.encode("text", "utf-8").alias("bytes")).dropDuplicates(["row_key"])
-    part = F.decode(F.substring("bytes", F.col("start").cast("int") + 1, F.col("length").cast("int")), "utf-8")
-    plain = F.regexp_replace(F.translate(part, ascii_uppercase, ascii_lowercase), r"[\x20\x09]+", " ")
-    return pointers.join(single, "row_key").select("lang_key", plain.alias("phrase"), "n")
-
-
 def _joined(words: Column, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(words, start, length), " ")
 
@@ -382,7 +405,7 @@ def mine_collocations(
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     texts = docs.select(
         F.col(text_col).cast("string").alias("text"), F.xxhash64(lang).alias("lang_key"),
-        F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"),
+        F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(1 << PORTION_BITS)).alias("portion"),
     ).filter("text <> ''")
     phrases = stored(frequent_phrases(texts, min_count, longest, bits), "phrases")
     scored = stored(score_phrases(phrases, stored(words_per_language(texts), "totals")), "scored")

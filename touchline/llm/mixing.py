@@ -4,14 +4,17 @@ Every source has a target: its weight's share of all words, at most three times
 holds, with the excess shared again among the others.  Sainte-Laguë apportionment turns the
 targets into whole blocks: each next block goes to the source with the highest quotient
 ``target / (2 * blocks so far + 1)``.  Blocks go to the shards in this order, so each shard
-has integer quotas close to the targets.  What a source's whole blocks lack to its target, or
-exceed it by, is settled in single words, so a small source has its share beside any large
-one.  A source's words are then a run, from a seeded start, over its documents in a seeded
-order; the run may go round more than once.
+has integer quotas close to the targets.  Sources too small for such blocks divide theirs in a
+further round with smaller ones, so they have their share beside any large one.
+
+Every shard then takes its quota from its own section of the source's documents, which are in
+a seeded order, in a run of blocks from a seeded start; the run may go round more than once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from touchline.llm.ranking import running_sum
 from touchline.llm.tables import join_same, stored, word_count
 
 MAX_REPEATS = 3
+# Words that a shard's section of a source has at least, on average.
+SECTION = 1000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
@@ -58,11 +63,68 @@ def block_quotas(targets: DataFrame, blocks: int, block_words: int, shards: int)
     )
     return (
         quotients.withColumn("rank", rank).filter(F.col("rank") <= blocks)
-        .withColumn("shard", F.floor((F.col("rank") - 1) * shards / blocks).cast("int"))
+        .withColumn("shard", F.pmod(F.col("rank") - 1, F.lit(shards)).cast("int"))
         .groupBy("source", "shard").agg(F.count(F.lit(1)).alias("blocks"))
     )
 
 
+def shard_words(targets: DataFrame, blocks: int, shards: int, settled: int = 512) -> DataFrame:
+    """``(source, shard, words)``: every shard's quota of each source, in words.
+
+    A source with at least ``settled`` blocks is off its target by a thousandth at most.  The
+    others divide their share again in blocks of a 256th of the size, down to single words.
+    """
+    total = targets.agg(F.sum("target")).first()[0] or 0
+    block_words, left, done = max(1, round(total / blocks)), targets, []
+    while total > 0:
+        quotas = stored(block_quotas(left, max(1, round(total / block_words)), block_words, shards), "quotas")
+        enough = quotas.groupBy("source").agg(F.sum("blocks").alias("all")).filter((F.col("all") >= settled) | F.lit(block_words == 1))
+        words = (F.col("blocks") * block_words).alias("words")
+        done.append(join_same(quotas, enough, ["source"], "left_semi").select("source", "shard", words))
+        if block_words == 1:
+            break
+        left = stored(join_same(left, enough, ["source"], "left_anti"), "small_sources")
+        total = left.agg(F.sum("target")).first()[0] or 0
+        block_words = max(1, block_words // 256)
+    if not done:
+        return targets.select("source", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("words")).limit(0)
+    return reduce(DataFrame.unionByName, done)
+
+
+def shard_runs(sizes: DataFrame, quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+    """``(source, runs)``: the stretches of a source's words that are taken, and how often.
+
+    A shard's section of the source is as long as its quota demands, so all sections are taken
+    about equally often, ``MAX_REPEATS`` times at most.  A small source is one section.
+    """
+    small = F.col("source_size") < shards * SECTION
+    shared = join_same(quotas, sizes, ["source"]).groupBy(
+        "source", "source_size", F.when(small, F.lit(0)).otherwise(F.col("shard")).alias("shard")
+    ).agg(F.sum("words").alias("words"))
+    own = Window.partitionBy("source")
+    until = F.sum("words").over(own.orderBy("shard")).cast("double")
+    at = shared.select("*", until.alias("until"), F.sum("words").over(own).alias("all"))
+    cut = at.select(
+        "source", "shard", "words", F.floor(F.col("source_size") * (F.col("until") - F.col("words")) / F.col("all")).alias("low"),
+        F.floor(F.col("source_size") * F.col("until") / F.col("all")).alias("high"),
+    )
+    length = F.col("high") - F.col("low")
+    cut = cut.filter(length > 0).withColumns({
+        "times": F.floor(F.least("words", length * MAX_REPEATS) / length),
+        "rest": F.least("words", length * MAX_REPEATS) % length,
+        "start": F.col("low") + F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), length),
+    })
+    end = F.col("start") + F.col("rest")
+    runs = F.array(
+        F.struct("low", "high", "times"),
+        F.struct(F.col("start").alias("low"), F.least(end, "high").alias("high"), F.lit(1).cast("long").alias("times")),
+        # A run that passes the section's end goes on at its start.
+        F.struct("low", (F.col("low") + F.greatest(end - F.col("high"), F.lit(0))).alias("high"), F.lit(1).cast("long").alias("times")),
+    )
+    used = F.filter(F.flatten(F.collect_list(runs)), lambda r: (r["high"] > r["low"]) & (r["times"] > 0))
+    return cut.groupBy("source").agg(used.alias("runs"))
+
+
 def _overlap(low: Column, high: Column, start: Column, end: Column) -> Column:
     return F.greatest(F.lit(0), F.least(high, end) - F.greatest(low, start))
 
@@ -71,7 +133,7 @@ def mix_sources(
     docs: DataFrame,
     weights: tuple[int, ...] = (5, 2, 1),
     shards: int = 8,
-    blocks: int = 16384,
+    blocks: int = 131_072,
     seed: int = 17,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -80,8 +142,7 @@ def mix_sources(
     """How many words of each document the mix takes, repeats counted.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
-    ``target`` and ``taken``.  ``blocks`` is how finely the mix is dealt to the shards; a source as a
-    whole is off its target by less than one word.  Equal seeds give equal mixes.
+    ``target`` and ``taken``.  ``blocks`` is how finely the mix is divided.  Equal seeds give equal mixes.
 
     A null source is a source.  A null or empty text has no words, and none are taken.  An
     empty table gives an empty result.
@@ -95,29 +156,16 @@ def mix_sources(
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, weights), "targets")
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    block_words = max(1, -(-total // blocks))
-    quotas = block_quotas(targets, max(1, round(total / block_words)), block_words, shards)
-    words = quotas.groupBy("source").agg((F.sum("blocks") * block_words).alias("words"))
-    whole = F.coalesce("words", F.lit(0))
-    lacking = F.round(F.col("target") - whole).cast("long")
-    plan = join_same(targets, words, ["source"], "left").select(
-        "source", "source_size", "target",
-        # At least one word, if the source has any.
-        F.greatest(whole + lacking, F.least("source_size", F.lit(1))).alias("words"),
-    )
+    runs = shard_runs(targets.select("source", "source_size"), shard_words(targets, blocks, shards), shards, seed)
+    plan = join_same(targets, stored(runs, "runs"), ["source"], "left")
     placed = running_sum(rows, ["source"], F.col("size"), ["doc_id", "size"], "start", seed=seed)
-    n, start = F.col("source_size"), F.col("start")
-    end = start + F.col("size")
-    first = F.pmod(F.xxhash64(F.lit(seed), "source"), F.greatest(n, F.lit(1)))
-    rest = F.col("words") % F.greatest(n, F.lit(1))
-    last = first + rest
-    # The run of the remaining words may pass the end of the source and go on at its start.
-    part = _overlap(start, end, first, last) + _overlap(start, end, F.lit(0), last - n)
-    rounds = F.floor(F.col("words") / F.greatest(n, F.lit(1)))
+    start, end = F.col("start"), F.col("start") + F.col("size")
+    taken = F.aggregate(
+        F.coalesce("runs", F.array()), F.lit(0).cast("long"),
+        lambda sum_, run: sum_ + _overlap(start, end, run["low"], run["high"]) * run["times"],
+    )
     return join_same(placed, plan, ["source"]).select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("size") * rounds + part).cast("long").alias("taken"),
+        "doc_id", "source", "size", "source_size", "target", taken.alias("taken")
     )
 
 
