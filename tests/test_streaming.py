@@ -9,12 +9,16 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows, same_bag, spark_rows
 from tests.conftest import data_root
-from touchline.operators.cdc import merge_changes
+from touchline import jobs
+from touchline.functions import hour_start
+from touchline.operators.cdc import LEAD_COLUMNS, merge_changes
 from touchline.operators.paths import lead_last_paid_click_asof
 from touchline.operators.touches import last_touch_per_visitor
+from touchline.plans.reports import campaign_daily_unordered
 from touchline.sources.schemas import AD_SCHEMA, LEAD_CHANGES_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
 from touchline.streaming import jobs as streams
 from touchline.streaming.sinks import KeyedTable
@@ -67,8 +71,6 @@ def test_daily_visits_restart(spark, odd, tmp_path):
     release(files[2:], landing)
     streams.start_daily_visits(stream(), target, ckpt).awaitTermination()
     sessions = spark.read.parquet(os.path.join(odd, "sessions.parquet"))
-    from pyspark.sql import functions as F
-
     want = sessions.groupBy(F.col("visit_date").cast("date").alias("visit_day")).agg(F.count("visitor_id").alias("visits"))
     assert same(spark.read.parquet(target), want)
 
@@ -88,15 +90,85 @@ def test_last_paid_touch_restart_and_late_clicks(spark, odd, tmp_path):
 
 def test_leads_cdc_stream_restart(spark, odd, tmp_path):
     landing, files, stream = staged_stream(spark, odd, "lead_changes", LEAD_CHANGES_SCHEMA, tmp_path)
-    table = KeyedTable(str(tmp_path / "changes"), ["lead_id"])
-    ckpt = str(tmp_path / "ckpt")
-    release(files[:1], landing)
-    streams.start_lead_changes(stream(), table, ckpt).awaitTermination()
-    release(files[1:], landing)
-    streams.start_lead_changes(stream(), table, ckpt).awaitTermination()
     leads = spark.read.parquet(os.path.join(odd, "leads.parquet"))
+    table, ckpt = streams.lead_table(str(tmp_path / "leads")), str(tmp_path / "ckpt")
+    # Later files first, so that older changes of the same leads come late.
+    for part in (slice(2, 4), slice(0, 1), slice(1, 2)):
+        release(files[part], landing)
+        streams.start_lead_changes(leads, stream(), table, ckpt).awaitTermination()
     changes = spark.read.parquet(os.path.join(odd, "lead_changes.parquet"))
-    assert same(streams.leads_with_changes(spark, leads, table), merge_changes(leads, changes))
+    assert same(table.read(spark).select(*LEAD_COLUMNS), merge_changes(leads, changes))
+
+
+def test_a_later_merge_applies_only_what_is_new(spark, odd, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    for name in ("leads", "lead_changes"):
+        split_into_files(os.path.join(odd, f"{name}.parquet"), str(data / f"{name}.parquet"), 2)
+    release([str(data / "leads.parquet_staged" / f"part-{i:03d}.parquet") for i in range(2)], str(data / "leads.parquet"))
+    for i in range(2):
+        release([str(data / "lead_changes.parquet_staged" / f"part-{i:03d}.parquet")], str(data / "lead_changes.parquet"))
+        merged = jobs.leads_cdc_merge(spark, str(data), out)
+        leads, changes = (spark.read.parquet(str(data / f"{n}.parquet")) for n in ("leads", "lead_changes"))
+        assert same(merged, merge_changes(leads, changes))
+    before = {p: os.path.getmtime(p) for p in map(str, (tmp_path / "out" / "leads_merged" / "table").rglob("*.parquet"))}
+    assert same(jobs.leads_cdc_merge(spark, str(data), out), merged)
+    assert before == {p: os.path.getmtime(p) for p in map(str, (tmp_path / "out" / "leads_merged" / "table").rglob("*.parquet"))}
+
+
+@pytest.mark.parametrize("step", ["ready", "table", "done"])
+def test_a_merge_stopped_at_any_step_is_finished_later(spark, tmp_path, monkeypatch, step):
+    table = KeyedTable(str(tmp_path / "t"), ["k"], buckets=4)
+    table.write_batch(spark.createDataFrame([(k, "old") for k in range(20)], "k int, v string"), "0")
+    update = spark.createDataFrame([(k, "new") for k in range(3, 8)], "k int, v string")
+    mark = KeyedTable._mark
+
+    def stop(self, spark, name, batch):
+        if step == "table":
+            # A bucket that is about to be replaced is gone when the run stops.
+            mark(self, spark, name, batch)
+            bucket = next((tmp_path / "t" / "staged").glob("_bucket=*")).name
+            (tmp_path / "t" / "table" / bucket).rename(tmp_path / bucket)
+        elif step != name:
+            return mark(self, spark, name, batch)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(KeyedTable, "_mark", stop)
+    with pytest.raises(RuntimeError):
+        table.write_batch(update, "1", F.col("k") == 7)
+    monkeypatch.undo()
+    table.write_batch(update, "1", F.col("k") == 7)
+    table.write_batch(update, "1", F.col("k") == 7)
+    found = {r["k"]: r["v"] for r in table.read(spark).collect()}
+    assert found == {k: "new" if 3 <= k < 7 else "old" for k in range(20) if k != 7}
+
+
+def test_campaign_table_follows_both_streams(spark, odd, tmp_path):
+    """Stopped and begun again between files, the table equals one computed from all rows."""
+    s_landing, s_files, s_stream = staged_stream(spark, odd, "sessions", SESSIONS_SCHEMA, tmp_path)
+    l_landing, l_files, l_stream = staged_stream(spark, odd, "leads", LEADS_SCHEMA, tmp_path)
+    ads = [spark.read.parquet(os.path.join(odd, f"{feed}.parquet")) for feed in ("ya_ads", "vk_ads")]
+    early = [feed.where("ad_id % 2 = 0") for feed in ads]
+    release(s_files[2:], s_landing)
+    release(l_files[:1], l_landing)
+    streams.run_campaign_daily(spark, s_stream(), l_stream(), early, str(tmp_path / "root"))
+    release(s_files[:2], s_landing)
+    release(l_files[1:], l_landing)
+    found = streams.run_campaign_daily(spark, s_stream(), l_stream(), ads, str(tmp_path / "root"))
+    sessions, leads = (spark.read.parquet(os.path.join(odd, f"{n}.parquet")) for n in ("sessions", "leads"))
+    assert same(found, campaign_daily_unordered(sessions, leads, ads))
+
+
+def test_bot_alerts_and_visits_after_a_restart(spark, odd, tmp_path):
+    landing, files, stream = staged_stream(spark, odd, "sessions", SESSIONS_SCHEMA, tmp_path)
+    alerts = KeyedTable(str(tmp_path / "alerts"), ["visitor_id", "hour_start"])
+    for part in (slice(0, 2), slice(2, 4)):
+        release(files[part], landing)
+        streams.start_bot_alerts(stream(), alerts, str(tmp_path / "alerts_ckpt"), threshold=2).awaitTermination()
+        streams.start_ingest_sessions(stream(), str(tmp_path / "visits"), str(tmp_path / "visits_ckpt")).awaitTermination()
+    sessions = spark.read.parquet(os.path.join(odd, "sessions.parquet"))
+    hourly = sessions.where("visit_date IS NOT NULL").groupBy("visitor_id", hour_start("visit_date").alias("hour_start"))
+    assert same(alerts.read(spark), hourly.agg(F.count(F.lit(1)).alias("visits")).where("visits > 2"))
+    assert same(spark.read.parquet(str(tmp_path / "visits")).select(*sessions.columns), sessions)
 
 
 def test_spend_dedup_restart_appends_once(spark, odd, tmp_path):
@@ -179,9 +251,7 @@ def test_hourly_paid_clicks_drops_late_visits(spark, tmp_path):
 
 
 def test_hourly_paid_clicks_equals_batch_count_without_late_data(spark, odd, tmp_path):
-    from pyspark.sql import functions as F
-
-    from touchline.functions import hour_start, is_paid
+    from touchline.functions import is_paid
 
     sessions = os.path.join(odd, "sessions.parquet")
     table = KeyedTable(str(tmp_path / "hourly"), ["hour_start", "utm_source", "utm_medium", "utm_campaign"])

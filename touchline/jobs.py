@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import funnel as funnel_ops
 from touchline.operators import spend as spend_ops
@@ -23,7 +24,7 @@ from touchline.plans import traffic, visitors
 from touchline.plans import leads as lead_reports
 from touchline.plans.dashboard import refresh_dashboard
 from touchline.sources import export, ingest
-from touchline.sources.sinks import publish, table_location
+from touchline.sources.sinks import publish, read_if_present, table_location
 from touchline.sources.schemas import AD_SCHEMA, LEAD_CHANGES_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
 from touchline.sources.tables import Tables, table_path
 from touchline.streaming import jobs as streams
@@ -388,13 +389,24 @@ def campaign_daily_export(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def leads_cdc_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the change feed to the lead snapshot, store the table and the last change applied."""
+    """Merge the change feed into the stored lead table and record the last change applied.
+
+    The first run begins the table from the lead snapshot.  Every later run applies only changes
+    newer than what the table has of their lead; a run that was stopped is finished first.
+    """
     t = Tables(spark, data_dir)
-    merged = publish(
-        spark, cdc.merge_changes(t.leads, t.lead_changes), table_location(spark, "leads_merged", output_dir, data_dir)
-    )
-    publish(spark, cdc.last_applied(t.lead_changes), table_location(spark, "leads_merged_progress", output_dir, data_dir))
-    return merged
+    table = streams.lead_table(table_location(spark, "leads_merged", output_dir, data_dir))
+    progress = table_location(spark, "leads_merged_progress", output_dir, data_dir)
+    done = read_if_present(spark, progress)
+    run = 0 if done is None else done.agg(F.max("run")).first()[0] + 1
+    if run == 0:
+        streams.begin_lead_table(t.leads, table)
+    # Changes of a stopped run are in the table after this; those that came since are still newer.
+    pending = table.finish_batch(spark, f"{run:012d}")
+    streams.merge_lead_changes(t.lead_changes, table, f"{run + pending:012d}")
+    last = cdc.last_applied(t.lead_changes)
+    last.write.mode("overwrite").parquet(os.path.join(progress, f"run={run + pending}"))
+    return table.read(spark).select(*cdc.LEAD_COLUMNS)
 
 
 def lead_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -561,11 +573,11 @@ def stream_last_paid_touch(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_leads_cdc_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     root = _stream_root(spark, "stream_leads_cdc", data_dir, output_dir)
-    table = KeyedTable(os.path.join(root, "changes"), ["lead_id"])
+    table = streams.lead_table(os.path.join(root, "leads"))
     changes = stream_table(spark, table_path(data_dir, "lead_changes"), LEAD_CHANGES_SCHEMA)
-    streams.start_lead_changes(changes, table, os.path.join(root, "checkpoint")).awaitTermination()
-    merged = streams.leads_with_changes(spark, Tables(spark, data_dir).leads, table)
-    return publish(spark, merged, os.path.join(root, "leads"))
+    leads = Tables(spark, data_dir).leads
+    streams.start_lead_changes(leads, changes, table, os.path.join(root, "checkpoint")).awaitTermination()
+    return table.read(spark).select(*cdc.LEAD_COLUMNS)
 
 
 def stream_campaign_daily_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ feeds.  Instead of recomputing the table from the whole history, the job keeps c
 state under ``root``:
 
 * ``touches``: each visitor's last paid click as a :func:`latest_touch_key` (a plain
-  minimum, so merging a batch into it is one aggregate and one upsert);
+  minimum, so merging a batch changes only the visitors it brings);
 * ``leads``: every lead received, one folder per batch;
 * ``spend``: per-batch spend totals per UTM and day (sums of sums, so repeats count).
 
@@ -14,16 +14,15 @@ whose last paid click moved, the groups of visitors who got a lead, and the grou
 spend grew.  Those groups are recomputed from the state and upserted into the stored
 table (groups left empty are deleted); every other row stays as it is.
 
-Every state folder of batch ``b`` is written with overwrite under ``part=b``, and reads
-for batch ``b`` see only parts ``< b`` (before) or ``<= b`` (after).  A run that stops in
-the middle of a batch therefore redoes that batch from the same inputs on restart and
-ends with the same table; a progress marker, written last, tells which batches are done.
+What a batch changes is written down before the state is touched.  A run that stops in the
+middle of a batch therefore goes on with the same changes on restart and ends with the same
+table; a progress marker, written last, tells which batches are done.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,16 +85,54 @@ class CampaignDailyIncremental:
     def _parts(self, location: str, upto: int) -> DataFrame:
         return self.spark.read.parquet(location).where(F.col("part") <= upto).drop("part")
 
-    def _touch_state(self, upto: int) -> DataFrame:
-        return self.touches.read(self.spark, F.col("part") <= upto)
+    def _step(self, name: str, part: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored result of one step of a batch, built unless an earlier run has finished it."""
+        location, done = os.path.join(self.root, name, part), os.path.join(self.root, "steps", name, part)
+        if read_if_present(self.spark, done) is None:
+            build().write.mode("overwrite").parquet(location)
+            self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(done)
+        return self.spark.read.parquet(location)
+
+    def _moved_touches(self, batch: int, sessions: DataFrame) -> DataFrame:
+        """Visitors whose last paid click a batch changes, with the old one and the new one."""
+        arrived = (
+            sessions.where(is_paid("medium", self.media))
+            .groupBy("visitor_id")
+            .agg(F.min(latest_touch_key()).alias("new_batch"))
+        )
+        if batch == 0:
+            key_type = arrived.schema["new_batch"].dataType
+            return arrived.select("visitor_id", F.lit(None).cast(key_type).alias("old"), F.col("new_batch").alias("t"))
+        before = self.touches.read(self.spark, arrived).select("visitor_id", F.col("t").alias("old"))
+        merged = arrived.join(before, on="visitor_id", how="left").select(
+            "visitor_id", "old", F.least("new_batch", "old").alias("t")
+        )
+        return merged.where(F.col("old").isNull() | (F.col("t") != F.col("old")))
+
+    def _spend(self, upto: int) -> DataFrame:
+        return self._parts(self.spend_dir, upto).groupBy(*UTM, "date1").agg(F.sum("daily_spent").alias("daily_spent"))
+
+    def _new_spend(self, batch: int, totals: DataFrame) -> DataFrame:
+        """By how much ``totals`` differ from the spend stored before ``batch``."""
+        if batch == 0:
+            return totals
+        known = self._spend(batch - 1).withColumnsRenamed({c: f"_{c}" for c in (*UTM, "date1", "daily_spent")})
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*UTM, "date1")]
+        joined = totals.join(known.withColumn("_known", F.lit(True)), same, "left")
+        growth = F.col("daily_spent") - F.coalesce("_daily_spent", F.lit(0))
+        changed = F.col("_known").isNull() | ~F.col("daily_spent").eqNullSafe(F.col("_daily_spent"))
+        return joined.where(changed).select(*UTM, "date1", growth.alias("daily_spent"))
 
     # --- one batch --------------------------------------------------------------------
 
-    def apply(self, batch: int, sessions: DataFrame, leads: DataFrame, feeds: Sequence[DataFrame]) -> bool:
+    def apply(
+        self, batch: int, sessions: DataFrame, leads: DataFrame, feeds: Sequence[DataFrame], whole_feeds: bool = False
+    ) -> bool:
         """Fold batch number ``batch`` into the table; False if it was already done.
 
         Batches must come in order 0, 1, 2, ...; a batch that was started but not
-        committed is redone from scratch.
+        committed must come again with the same rows.  ``feeds`` hold the spend rows of the
+        batch or, with ``whole_feeds``, all spend rows there are.
         """
         done = self.last_committed()
         if batch <= done:
@@ -105,33 +142,19 @@ class CampaignDailyIncremental:
         part = f"part={batch:012d}"
 
         # 1. Merge the batch's last paid clicks into the per-visitor state.
-        arrived = (
-            sessions.where(is_paid("medium", self.media))
-            .groupBy("visitor_id")
-            .agg(F.min(latest_touch_key()).alias("new_batch"))
-        )
-        if batch == 0:
-            key_type = arrived.schema["new_batch"].dataType
-            merged = arrived.select("visitor_id", F.lit(None).cast(key_type).alias("old"), F.col("new_batch").alias("t"))
-        else:
-            before = self._touch_state(batch - 1).select("visitor_id", F.col("t").alias("old"))
-            merged = arrived.join(before, on="visitor_id", how="left").select(
-                "visitor_id", "old", F.least("new_batch", "old").alias("t")
-            )
-        moved = merged.where(F.col("old").isNull() | (F.col("t") != F.col("old")))
-        moved_location = os.path.join(self.root, "moved", part)
-        moved.write.mode("overwrite").parquet(moved_location)
-        moved = self.spark.read.parquet(moved_location)
+        moved = self._step("moved", part, lambda: self._moved_touches(batch, sessions))
         self.touches.write_batch(moved.select("visitor_id", "t"), f"{batch:012d}")
 
         # 2. Store the batch's leads and spend totals.
         batch_leads = leads.select(*LEAD_COLUMNS)
         batch_leads.write.mode("overwrite").parquet(os.path.join(self.leads_dir, part))
         batch_spend = daily_spend(feeds)
+        if whole_feeds:
+            batch_spend = self._new_spend(batch, batch_spend)
         batch_spend.write.mode("overwrite").parquet(os.path.join(self.spend_dir, part))
 
         # 3. Groups the batch can change.
-        after = self._touch_state(batch)
+        after = self.touches.read(self.spark)
         touch_rows = after.select("visitor_id", *touch_from_key("t")).withColumn("click_day", day_of("visit_date"))
         lead_visitors = self.spark.read.parquet(os.path.join(self.leads_dir, part)).select("visitor_id").distinct()
         old_key = moved.where(F.col("old").isNotNull()).select(*touch_from_key("old"))
@@ -166,12 +189,7 @@ class CampaignDailyIncremental:
         pairs = attribute_leads(in_groups, stored_leads, ("lead_id", "amount", "status_id")).select(
             "visitor_id", day_of("visit_date").alias("visit_date"), *UTM, "lead_id", "amount", "status_id"
         )
-        spend = (
-            self._parts(self.spend_dir, batch)
-            .groupBy(*UTM, "date1")
-            .agg(F.sum("daily_spent").alias("daily_spent"))
-        )
-        rows = join_daily_spend(funnel_rollup(pairs, self.won_status), spend)
+        rows = join_daily_spend(funnel_rollup(pairs, self.won_status), self._spend(batch))
 
         # 5. Upsert recomputed groups, delete affected groups that became empty.
         marked = rows.withColumn("_present", F.lit(True))
@@ -180,17 +198,15 @@ class CampaignDailyIncremental:
             *[marked[c] for c in CAMPAIGN_DAILY_COLUMNS if c not in GROUP],
             F.coalesce(marked["_present"], F.lit(False)).alias("_present"),
         )
-        flagged = update.select(*CAMPAIGN_DAILY_COLUMNS, (~F.col("_present")).alias("_deleted"))
-        self.result.write_batch(flagged, f"{batch:012d}", F.col("_deleted"))
+        self.result.write_batch(update.select(*CAMPAIGN_DAILY_COLUMNS, "_present"), f"{batch:012d}", ~F.col("_present"))
         self._commit(batch)
         return True
 
     def table(self) -> DataFrame:
-        """The stored daily campaign table as of the last committed batch."""
-        done = self.last_committed()
-        if done < 0:
+        """The stored daily campaign table."""
+        if self.last_committed() < 0:
             raise RuntimeError("no batch has been committed yet")
-        return self.result.read(self.spark, F.col("part") <= done).select(*CAMPAIGN_DAILY_COLUMNS)
+        return self.result.read(self.spark).select(*CAMPAIGN_DAILY_COLUMNS)
 
 
 def run_landed_batches(

@@ -17,15 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.config import LOST_STATUS, PAID_MEDIA, UTM, VISIT_UTM, WON_STATUS
 from touchline.functions import day_of, epoch_micros, hour_start, is_paid
-from touchline.operators.attribution import attribute_leads
-from touchline.operators.cdc import LEAD_STATE, merge_changes
-from touchline.operators.funnel import funnel_rollup
+from touchline.operators.cdc import LEAD_COLUMNS, deciding_changes
 from touchline.operators.paths import lead_last_paid_click_asof
-from touchline.operators.spend import daily_spend
 from touchline.operators.touches import latest_touch_key, touch_from_key
-from touchline.plans.reports import join_daily_spend
-from touchline.sources.sinks import read_if_present
-from touchline.streaming.sinks import KeyedTable, overwrite
+from touchline.streaming.incremental import CampaignDailyIncremental
+from touchline.streaming.sinks import KeyedLog, KeyedTable, overwrite
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -64,7 +60,6 @@ def start_last_paid_touch(
     checkpoint: str,
     media: Iterable[str] = PAID_MEDIA,
     available_now: bool = True,
-    on_batch=None,
 ) -> StreamingQuery:
     """Maintain each visitor's last paid click; changed visitors are upserted per batch.
 
@@ -78,33 +73,43 @@ def start_last_paid_touch(
         .select("visitor_id", *touch_from_key("t"))
     )
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        table.write_batch(df, f"{batch_id:012d}")
-        if on_batch is not None:
-            on_batch(batch_id)
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(write)
+    writer = latest.writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: table.write_batch(df, f"{batch_id:012d}")
+    )
     return _start(writer, checkpoint, available_now)
 
 
-def start_lead_changes(changes: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the deciding change of every lead: the latest by (changed_at, change_id).
+def lead_table(location: str) -> KeyedTable:
+    """A stored lead table that the change feed is merged into."""
+    return KeyedTable(location, ["lead_id"], newest=["changed_at", "change_id"])
 
-    A redelivered change or a late, older change cannot win the maximum, so both have no
-    effect; the leads table is the snapshot with these changes applied.
-    """
-    decided = changes.groupBy("lead_id").agg(
-        F.max(F.struct("changed_at", "change_id", "op", *LEAD_STATE)).alias("c")
-    ).select("lead_id", *[F.col(f"c.{c}").alias(c) for c in ("changed_at", "change_id", "op", *LEAD_STATE)])
-    writer = decided.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: table.write_batch(df, f"{batch_id:012d}")
+
+def begin_lead_table(leads: DataFrame, table: KeyedTable) -> None:
+    """Fill ``table`` with the snapshot ``leads``, as rows older than any change."""
+    first = leads.select(
+        *LEAD_COLUMNS, F.lit("upsert").alias("op"), F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+        F.lit(None).cast("long").alias("change_id"),
     )
-    return _start(writer, checkpoint, available_now)
+    table.write_batch(first, "snapshot")
+
+
+def merge_lead_changes(changes: DataFrame, table: KeyedTable, batch: str) -> None:
+    """Apply to ``table`` the changes that are newer than what it has of their lead."""
+    fresh = table.newer(deciding_changes(changes))
+    table.write_batch(fresh, batch, F.col("op") == "delete")
+
 
+def start_lead_changes(
+    leads: DataFrame, changes: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Merge arriving changes into the lead table, begun from the snapshot ``leads``.
 
-def leads_with_changes(spark: SparkSession, leads: DataFrame, table: KeyedTable) -> DataFrame:
-    """The lead table: snapshot ``leads`` with the stored deciding changes applied."""
-    return merge_changes(leads, table.read(spark))
+    A redelivered change or a late, older one is no newer than the stored row, so both have
+    no effect.
+    """
+    begin_lead_table(leads, table)
+    writer = changes.writeStream.foreachBatch(lambda df, batch_id: merge_lead_changes(df, table, f"{batch_id:012d}"))
+    return _start(writer, checkpoint, available_now)
 
 
 def start_waiting_leads(
@@ -217,33 +222,6 @@ def start_bot_alerts(
     return _start(writer, checkpoint, available_now)
 
 
-def start_append(df: DataFrame, target: str, checkpoint: str, available_now: bool = True, on_batch=None) -> StreamingQuery:
-    """Append arriving rows to ``target`` (one folder per micro-batch), then call ``on_batch``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"part={batch_id:012d}"))
-        if on_batch is not None:
-            on_batch(batch_id)
-
-    return _start(df.writeStream.outputMode("append").foreachBatch(write), checkpoint, available_now)
-
-
-def campaign_daily_from_state(
-    spark: SparkSession,
-    touches: KeyedTable,
-    leads_location: str,
-    feeds: Sequence[DataFrame],
-    won_status: int = WON_STATUS,
-) -> DataFrame:
-    """The daily campaign table from stored last touches, stored leads and spend."""
-    touch = touches.read(spark)
-    leads = spark.read.parquet(leads_location).drop("part")
-    pairs = attribute_leads(touch, leads).select(
-        "visitor_id", *UTM, day_of("visit_date").alias("visit_date"), "lead_id", "amount", "status_id"
-    )
-    return join_daily_spend(funnel_rollup(pairs, won_status), daily_spend(feeds))
-
-
 def run_campaign_daily(
     spark: SparkSession,
     sessions: DataFrame,
@@ -254,41 +232,22 @@ def run_campaign_daily(
 ) -> DataFrame:
     """Keep the daily campaign table current from streams of visits and leads.
 
-    Visits update each visitor's last paid click (streaming state); leads are appended to
-    a leads store.  After every micro-batch of either stream the table is rebuilt from the
-    compact state -- one row per visitor plus the leads -- never from the raw visit log,
-    so touches moving to a later click and leads arriving before or after their clicks are
-    both reflected, with no lateness limit.
+    Both arrive in one stream of batches.  Each batch recomputes only the campaign days that it
+    changes (see :class:`CampaignDailyIncremental`), so touches moving to a later click and
+    leads arriving before or after their clicks are both reflected, with no lateness limit.
+    New spend is taken in with the next batch.
     """
-    touches = KeyedTable(os.path.join(root, "touches"), ["visitor_id"])
-    leads_store = os.path.join(root, "leads")
-    result = os.path.join(root, "table")
-    state = {"leads": False, "touches": False}
-
-    def rebuild(_: int) -> None:
-        if state["leads"] and state["touches"]:
-            overwrite(campaign_daily_from_state(spark, touches, leads_store, feeds), result)
-
-    def leads_done(batch_id: int) -> None:
-        state["leads"] = True
-        rebuild(batch_id)
-
-    def touches_done(batch_id: int) -> None:
-        state["touches"] = True
-        rebuild(batch_id)
-
-    q1 = start_append(leads, leads_store, os.path.join(root, "checkpoint_leads"), on_batch=leads_done)
-    q1.awaitTermination()
-    state["leads"] = _has_files(spark, leads_store)
-    q2 = start_last_paid_touch(sessions, touches, os.path.join(root, "checkpoint_touches"), media, on_batch=touches_done)
-    q2.awaitTermination()
-    state["touches"] = _has_files(spark, touches.location)
-    rebuild(-1)
-    return spark.read.parquet(result)
+    job = CampaignDailyIncremental(spark, root, media)
+    arriving = sessions.select(F.struct("*").alias("visit")).unionByName(
+        leads.select(F.struct("*").alias("lead")), allowMissingColumns=True
+    )
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        visits, new_leads = (batch.where(F.col(c).isNotNull()).select(f"{c}.*") for c in ("visit", "lead"))
+        job.apply(batch_id, visits, new_leads, feeds, whole_feeds=True)
 
-def _has_files(spark: SparkSession, location: str) -> bool:
-    return read_if_present(spark, location) is not None
+    _start(arriving.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"), True).awaitTermination()
+    return job.table()
 
 
 def run_lead_attribution(
@@ -302,32 +261,26 @@ def run_lead_attribution(
 
     Paid visits and leads are appended to stores as they arrive.  After a micro-batch,
     only the visitors it touched are re-attributed: their stored leads against their
-    stored clicks (semi-joins on the batch's visitors), and the results upserted.  A lead
+    stored clicks, found through the buckets of their ids, and the results upserted.  A lead
     is thus revised when an earlier click arrives after it.
     """
-    touch_store = os.path.join(root, "touches")
-    lead_store = os.path.join(root, "leads")
+    touch_log, lead_log = (KeyedLog(os.path.join(root, name), ["visitor_id"]) for name in ("touches", "leads"))
     result = KeyedTable(os.path.join(root, "table"), ["lead_id"])
 
     def reattribute(visitors: DataFrame, batch: str) -> None:
-        if not (_has_files(spark, touch_store) and _has_files(spark, lead_store)):
-            if _has_files(spark, lead_store):
-                stored_leads = spark.read.parquet(lead_store).drop("part")
-                affected = stored_leads.join(visitors, on="visitor_id", how="left_semi")
-                empty_touches = spark.createDataFrame([], sessions.schema)
-                result.write_batch(lead_last_paid_click_asof(empty_touches, affected, media), batch)
-            return
-        stored_touches = spark.read.parquet(touch_store).drop("part").join(visitors, on="visitor_id", how="left_semi")
-        stored_leads = spark.read.parquet(lead_store).drop("part").join(visitors, on="visitor_id", how="left_semi")
-        result.write_batch(lead_last_paid_click_asof(stored_touches, stored_leads, media), batch)
+        stored_leads = lead_log.read(spark, visitors)
+        if stored_leads is not None:
+            touches = touch_log.read(spark, visitors)
+            touches = spark.createDataFrame([], sessions.schema) if touches is None else touches
+            result.write_batch(lead_last_paid_click_asof(touches, stored_leads, media), batch)
 
     def on_leads(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(lead_store, f"part={batch_id:012d}"))
+        lead_log.write_batch(batch, f"{batch_id:012d}")
         reattribute(batch.select("visitor_id").distinct(), f"l{batch_id:012d}")
 
     def on_touches(batch: DataFrame, batch_id: int) -> None:
         paid = batch.where(is_paid("medium", media) & F.col("visit_date").isNotNull())
-        paid.write.mode("overwrite").parquet(os.path.join(touch_store, f"part={batch_id:012d}"))
+        touch_log.write_batch(paid, f"{batch_id:012d}")
         reattribute(paid.select("visitor_id").distinct(), f"s{batch_id:012d}")
 
     q1 = _start(leads.writeStream.foreachBatch(on_leads), os.path.join(root, "checkpoint_leads"), True)
