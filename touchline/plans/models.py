@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import LOST_STATUS, PAID_MEDIA, WON_STATUS
 from touchline.functions import day_of, epoch_seconds, is_paid, is_won
-from touchline.operators.sequence import running_maxima, running_sums
+from touchline.operators.sequence import running_maxima, running_sums, time_slot
 
 SEED = 42
 
@@ -35,7 +35,8 @@ def lead_history_features(sessions: DataFrame, leads: DataFrame, media: Iterable
     running maximum, never a lead x visit product.
     """
     paid = is_paid("medium", media)
-    visits = sessions.where(F.col("visit_date").isNotNull()).select(
+    with_lead = leads.select("visitor_id").distinct()
+    visits = sessions.where(F.col("visit_date").isNotNull()).join(with_lead, "visitor_id", "left_semi").select(
         "visitor_id",
         F.col("visit_date").alias("ts"),
         F.lit(0).alias("kind"),
@@ -57,11 +58,11 @@ def lead_history_features(sessions: DataFrame, leads: DataFrame, media: Iterable
         F.lit(None).cast("struct<t:timestamp_ntz,channel:string>").alias("paid_visit"),
         F.lit(None).cast("struct<t:double>").alias("first_visit"),
     )
-    timeline = visits.unionByName(lead_rows).withColumn("day", day_of("ts"))
+    timeline = visits.unionByName(lead_rows).withColumn("slot", time_slot("ts"))
     order = [F.col("ts").asc(), F.col("kind").asc()]
-    counted = running_sums(timeline, "visitor_id", "day", order, ["is_visit", "is_paid_visit"])
+    counted = running_sums(timeline, "visitor_id", "slot", order, ["is_visit", "is_paid_visit"])
     counted = running_maxima(
-        counted, "visitor_id", "day", order, {"last_paid": "paid_visit", "first_seen": "first_visit"}
+        counted, "visitor_id", "slot", order, {"last_paid": "paid_visit", "first_seen": "first_visit"}
     )
     at_lead = counted.where(F.col("kind") == 1)
     return at_lead.select(
@@ -151,14 +152,18 @@ def lead_win_propensity(
 
 def visitor_features(sessions: DataFrame, media: Iterable[str] = PAID_MEDIA) -> DataFrame:
     """Per visitor: visit counts, paid share, active days, sources, span and recency of activity."""
-    per_visitor = sessions.groupBy("visitor_id").agg(
-        F.count(F.lit(1)).cast("double").alias("visits"),
-        F.count(F.when(is_paid("medium", media), F.lit(1))).cast("double").alias("paid_visits"),
-        F.countDistinct(day_of("visit_date")).cast("double").alias("active_days"),
+    # Each distinct count below copies its input rows, so visits are added up before.
+    visits = sessions.groupBy("visitor_id", day_of("visit_date").alias("day"), "source", "landing_page").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_paid("medium", media)).alias("n_paid"),
+    )
+    per_visitor = visits.groupBy("visitor_id").agg(
+        F.sum("n").cast("double").alias("visits"),
+        F.sum("n_paid").cast("double").alias("paid_visits"),
+        F.countDistinct("day").cast("double").alias("active_days"),
         F.countDistinct("source").cast("double").alias("sources"),
         F.countDistinct("landing_page").cast("double").alias("pages"),
-        F.min("visit_date").alias("_first"),
-        F.max("visit_date").alias("_last"),
+        F.min("day").alias("_first"),
+        F.max("day").alias("_last"),
     )
     return per_visitor.select(
         "visitor_id",
@@ -168,7 +173,7 @@ def visitor_features(sessions: DataFrame, media: Iterable[str] = PAID_MEDIA) ->
         "active_days",
         "sources",
         "pages",
-        F.coalesce(F.datediff(day_of("_last"), day_of("_first")).cast("double"), F.lit(0.0)).alias("span_days"),
+        F.coalesce(F.datediff("_last", "_first").cast("double"), F.lit(0.0)).alias("span_days"),
     )
 
 
