@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.llm.mixing import block_quotas, mix_sources, mixed_documents, shard_words
-from touchline.llm.quality import COUNTS, judge_quality
+from touchline.llm.quality import COUNTS, SLACK, STEP, adaptive_cutoffs, judge_quality
 from touchline.llm.sharding import _propagate, balanced_shards, cut_links
 from touchline.llm.tables import read_table
 
@@ -151,6 +152,29 @@ def test_quality_counts_and_verdict(spark):
     assert set(range(len(ODD), len(ODD) + 60)) <= kept and len(texts) - 1 not in kept
 
 
+def test_cutoffs_follow_their_group(spark):
+    """Computed plainly from the sorted values, cutoffs agree within a bucket's width."""
+    rng = random.Random(4)
+    rows = [
+        (lang, source, *[rng.lognormvariate(i + (source == "b"), 0.3) for i in range(len(SLACK))])
+        for lang, source, n in (("en", "a", 300), ("en", "b", 120), ("en", "small", 7), (None, None, 5)) for _ in range(n)
+    ]
+    counted = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{m} double" for m in SLACK))
+    found = {(r.lang, r.source): r for r in adaptive_cutoffs(counted).collect()}
+    assert found == {(r.lang, r.source): r for r in adaptive_cutoffs(counted.repartition(5)).collect()}
+    for (lang, source), row in found.items():
+        like = [r for r in rows if r[:2] == (lang, source)]
+        like = like if len(like) >= 100 else [r for r in rows if r[0] == lang]
+        like = like if len(like) >= 100 else rows
+        for i, (measure, (under, over)) in enumerate(SLACK.items(), 2):
+            values = sorted(r[i] for r in like)
+            low, high = (values[-(-len(values) * q // 4) - 1] for q in (1, 3))
+            near = 8 * high * (STEP - 1)
+            assert abs(row[f"max_{measure}"] - high - max(3 * (high - low), over)) < near
+            assert under is None or abs(row[f"min_{measure}"] - low + max(3 * (high - low), under)) < near
+    assert found["en", "a"].max_word_length != found["en", "b"].max_word_length
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert [f(none).count() for f in (mix_sources, mixed_documents, balanced_shards, judge_quality)] == [0] * 4

@@ -2,17 +2,21 @@
 
 Fixed limits that suit one language or site misjudge another.  Here each (language, source)
 has quantile sketches of its documents' measures, and a document fails when a measure lies
-far above what is usual around it.  Sketches merge, so a small group borrows the cutoffs of
+far from what is usual around it.  Sketches merge, so a small group borrows the cutoffs of
 its language, and a small language those of the corpus.
+
+A sketch counts values in buckets that each reach 2 % further than the one before.  Counts add
+up to the same whatever the order of the rows, so equal tables have equal cutoffs.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import log
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.tables import SPACES, join_same, stored
@@ -20,8 +24,12 @@ from touchline.llm.tables import SPACES, join_same, stored
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Per measure: how far over the upper quartile a value may lie at least.
-SLACK = {"symbol_rate": 0.02, "repeat_rate": 0.3, "dup_line_rate": 0.1}
+# Per measure: how far under the lower and over the upper quartile a value may lie at least.
+SLACK = {
+    "symbol_rate": (None, 0.02), "repeat_rate": (None, 0.3), "dup_line_rate": (None, 0.1), "word_length": (1.0, 1.0)
+}
+# Each bucket of a sketch reaches this much further than the one before; zero has its own.
+STEP, ZERO = 1.02, -1_000_000
 
 
 def text_counts(text: str) -> tuple[int, int, int, int, int]:
@@ -55,34 +63,61 @@ def _measures() -> dict[str, Column]:
         "symbol_rate": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
         "repeat_rate": F.col("n_repeat_words") / words,
         "dup_line_rate": F.col("n_dup_lines") / words,
+        "word_length": F.col("word_chars") / words,
     }
 
 
-def adaptive_cutoffs(counted: DataFrame, min_group: int = 200, fence: float = 3.0) -> DataFrame:
-    """One row per (lang, source) with the highest usual value of each measure.
+def _bucket(value: Column) -> Column:
+    return F.when(value > 0, F.floor(F.log(value) / log(STEP)).cast("int")).otherwise(F.lit(ZERO))
+
+
+def _middle(bucket: Column) -> Column:
+    return F.when(bucket == ZERO, F.lit(0.0)).otherwise(F.pow(F.lit(STEP), bucket + 0.5))
+
+
+def quartiles(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, measure, usual)`` from ``(lang, source, measure, bucket, n)``.
 
-    That is the upper quartile plus ``fence`` times the distance between the quartiles, or
-    plus the measure's slack where the group hardly varies.
+    ``usual`` has the number of documents and both quartiles of the merged sketches.
     """
-    groups = counted.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in SLACK]
+    merged = sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+    own = Window.partitionBy(*keys, "measure")
+    counted = merged.select(
+        *keys, "measure", "bucket", F.sum("n").over(own).alias("all"),
+        F.sum("n").over(own.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
     )
-    groups = stored(groups, "sketches")
+    low, high = (_middle(F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("bucket")))) for q in (0.25, 0.75))
+    usual = F.struct(F.max("all").alias("n"), low.alias("low"), high.alias("high"))
+    return counted.groupBy(*keys, "measure").agg(usual.alias("usual"))
 
-    lang = groups.groupBy("lang").agg(
-        F.sum("n").alias("n_lang"), *[F.kll_merge_agg_double(m).alias(f"{m}_lang") for m in SLACK]
+
+def adaptive_cutoffs(counted: DataFrame, min_group: int = 100, fence: float = 3.0) -> DataFrame:
+    """One row per (lang, source) with the lowest and highest usual value of each measure.
+
+    These lie ``fence`` times the distance between the quartiles outside them, or the
+    measure's slack where the group hardly varies.
+    """
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), _bucket(F.col(m)).alias("bucket")) for m in SLACK])
+    sketches = stored(
+        counted.select("lang", "source", F.inline(values))
+        .groupBy("lang", "source", "measure", "bucket").agg(F.count(F.lit(1)).alias("n")),
+        "sketches",
+    )
+    wide = quartiles(sketches, ["lang", "source"])
+    for name, keys in (("of_lang", ["lang"]), ("of_corpus", [])):
+        wide = join_same(wide, quartiles(sketches, keys).withColumnRenamed("usual", name), [*keys, "measure"])
+    usual = (
+        F.when(F.col("usual.n") >= min_group, F.col("usual"))
+        .when(F.col("of_lang.n") >= min_group, F.col("of_lang")).otherwise(F.col("of_corpus"))
     )
-    corpus = groups.agg(*[F.kll_merge_agg_double(m).alias(m) for m in SLACK]).first()
-    wide = join_same(groups, lang, ["lang"])
-    cutoffs = []
-    for measure, slack in SLACK.items():
-        sketch = (
-            F.when(F.col("n") >= min_group, F.col(measure))
-            .when(F.col("n_lang") >= min_group, F.col(f"{measure}_lang")).otherwise(F.lit(corpus[measure]))
-        )
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        cutoffs.append((high + F.greatest(fence * (high - low), F.lit(slack))).alias(f"max_{measure}"))
-    return wide.select("lang", "source", *cutoffs)
+    spread, limits = F.col("u.high") - F.col("u.low"), []
+    for measure, (under, over) in SLACK.items():
+        mine = F.col("measure") == measure
+        if under is not None:
+            lowest = F.col("u.low") - F.greatest(fence * spread, F.lit(under))
+            limits.append(F.max(F.when(mine, lowest)).alias(f"min_{measure}"))
+        limits.append(F.max(F.when(mine, F.col("u.high") + F.greatest(fence * spread, F.lit(over)))).alias(f"max_{measure}"))
+    return wide.select("lang", "source", "measure", usual.alias("u")).groupBy("lang", "source").agg(*limits)
 
 
 def judge_quality(
@@ -98,7 +133,7 @@ def judge_quality(
     """Counts and verdict for every document.
 
     Returns one row per input row: ``doc_id``, the counts, ``base_failed`` (too short, or
-    mostly repeated passages) and ``kept``: passed that and lies under every cutoff of its
+    mostly repeated passages) and ``kept``: passed that and lies within all cutoffs of its
     language and source.  ``options`` are those of ``adaptive_cutoffs``.
 
     A null text has no words and fails.  Null languages and sources are groups of their own.
@@ -118,8 +153,10 @@ def judge_quality(
     cutoffs = adaptive_cutoffs(counted, **options)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
     usual = F.lit(True)
-    for measure in SLACK:
+    for measure, (under, _) in SLACK.items():
         usual = usual & (F.col(measure) <= F.col(f"max_{measure}"))
+        if under is not None:
+            usual = usual & (F.col(measure) >= F.col(f"min_{measure}"))
     return join_same(counted, cutoffs, ["lang", "source"]).select(
         "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & usual).alias("kept")
     )
