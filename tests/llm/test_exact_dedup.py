@@ -2,6 +2,7 @@ import hashlib
 import re
 
 from touchline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from touchline.llm.simhash import drop_near_duplicates
 
 from .rows import ODD, prose, table
 
@@ -38,3 +39,17 @@ def test_drop_keeps_columns_and_one_of_each_group(spark):
     left = drop_exact_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3]
+
+
+def test_repeated_rows_null_ids_and_text_ids_leave_one_each(spark):
+    texts = ["a b", "ab", "c", "d"]
+    docs = table(spark, texts).unionByName(table(spark, texts))
+    for ids in ("doc_id", "CAST(null AS long)", "concat('id-', doc_id)"):
+        odd = docs.selectExpr(f"{ids} AS doc_id", "text", "lang")
+        left = sorted(r.text.replace(" ", "") for r in drop_exact_duplicates(odd).collect())
+        assert left == ["ab", "c", "d"]
+        assert sorted(r.text for r in drop_near_duplicates(odd).collect()) == sorted(texts)
+    named = docs.selectExpr("concat('id-', doc_id) AS doc_id", "text")
+    assert {(r.doc_id, r.keep_id) for r in exact_duplicates(named).collect()} == {
+        ("id-0", "id-0"), ("id-1", "id-0"), ("id-2", "id-2"), ("id-3", "id-3")
+    }

@@ -16,7 +16,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import SPACES, documents, join_same, stored
+from touchline.llm.tables import SPACES, documents, join_same, stored, with_row_key, without_rows
 
 # The directory has at most 2**MAX_BITS cells, so it can always be broadcast.
 MAX_BITS = 20
@@ -50,6 +50,11 @@ def bucket_directory(loads: DataFrame, bits: int, capacity: int) -> DataFrame:
     )
 
 
+def _rank(points: str, doc_id: str) -> Column:
+    """The smallest of a group stays: long texts come first, then small ids, null last."""
+    return F.struct((-F.col(points)).alias("less"), F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"))
+
+
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets_per_task: int = 4
 ) -> DataFrame:
@@ -59,7 +64,7 @@ def exact_duplicates(
     Returns one row per input row: ``doc_id``, ``keep_id`` (the one that stays),
     ``group_size``, ``kept`` and ``text_sha256`` (of the text without white space).
 
-    A null text counts as empty; all empty texts are one group.  Rows that repeat id and
+    Ids may be of any type that sorts.  A null text counts as empty; all empty texts are one group.  Rows that repeat id and
     text are copies that share their id's fate.  A null id loses every tie.  An empty table
     gives an empty result.
     """
@@ -85,26 +90,26 @@ def exact_duplicates(
         .repartition("depth", "prefix", "page")
     )
     chain = Window.partitionBy("depth", "prefix", "page", "key", "body")
-    best = F.max(F.struct(F.col("points"), (-F.col("doc_id")).alias("rank"))).over(chain)
+    best = F.min(_rank("points", "doc_id")).over(chain)
     index = stored(
         owned.select(
             "doc_id", "key", "page", "pages", "body",
             F.count(F.lit(1)).over(chain).alias("size"), best.alias("best"),
         ).select(
             "doc_id", "key", "page", "size", F.sha2("body", 256).alias("text_sha256"),
-            (-F.col("best.rank")).alias("head_id"), F.col("best.points").alias("head_points"),
+            F.col("best.id").alias("head_id"), (-F.col("best.less")).alias("head_points"),
             # One text of each overflow page is enough to join the pages' chains.
-            F.when((F.col("pages") > 1) & F.col("doc_id").eqNullSafe(-F.col("best.rank")), F.col("body"))
+            F.when((F.col("pages") > 1) & F.col("doc_id").eqNullSafe(F.col("best.id")), F.col("body"))
             .alias("head_text"),
         ),
         "index",
     )
     same = Window.partitionBy("key", "head_text")
-    head = F.max(F.struct(F.col("head_points"), (-F.col("head_id")).alias("rank"))).over(same)
+    head = F.min(_rank("head_points", "head_id")).over(same)
     joined = (
         index.filter("head_text IS NOT NULL")
         .select("key", "page", "head_id", "head_points", "head_text", "size").distinct()
-        .select("key", "page", "head_id", (-head["rank"]).alias("top_id"), F.sum("size").over(same).alias("top_size"))
+        .select("key", "page", "head_id", head["id"].alias("top_id"), F.sum("size").over(same).alias("top_size"))
     )
     keep = F.coalesce("top_id", "head_id")
     return join_same(index, joined, ["key", "page", "head_id"], "left").select(
@@ -117,7 +122,10 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns as they were."""
-    found = exact_duplicates(docs, id_col, text_col)
-    gone = found.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("NOT kept")
-    return docs.join(gone.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of equal texts, all columns as they were.
+
+    That holds for repeated rows and null ids too.
+    """
+    rows = with_row_key(docs, id_col)
+    gone = exact_duplicates(rows, "_row", text_col).filter("NOT kept")
+    return without_rows(rows, gone).select(docs.columns)

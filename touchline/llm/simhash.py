@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.tables import documents, stored
+from touchline.llm.tables import documents, stored, with_row_key, without_rows
 
 BITS = 64
 SEED = 42
@@ -98,7 +98,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    gone = found.filter("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group, that with the smallest id; repeated rows count as copies."""
+    rows = with_row_key(docs, id_col)
+    gone = near_duplicates(rows, id_col="_row", text_col=text_col, **options).filter("doc_id != component_id")
+    return without_rows(rows, gone).select(docs.columns)

@@ -37,6 +37,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/touchline/llm/{uuid.uuid4().hex}/{name}"
 
 
+def with_row_key(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` stored with ``_row``, which tells repeated rows apart.
+
+    Keys sort by id, null last, and then by the number ``_row.n``.
+    """
+    number = F.monotonically_increasing_id()
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), number.alias("n"))
+    return stored(docs.withColumn("_row", key), "rows")
+
+
+def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` less those whose key is a ``doc_id`` of ``gone``, and without the keys."""
+    numbers = gone.select(F.col("doc_id.n").alias("_n"))
+    return rows.withColumn("_n", F.col("_row.n")).join(numbers, "_n", "left_anti").drop("_n", "_row")
+
+
 @contextmanager
 def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
     """Hand rows to Python in batches of about ``size`` bytes in the jobs of this block.
