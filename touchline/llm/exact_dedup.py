@@ -16,7 +16,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import SPACES, documents, join_same, stored, with_row_key, without_rows
+from touchline.llm.tables import SPACES, documents, join_same, one_of_each, stored, with_row_key
 
 # The directory has at most 2**MAX_BITS cells, so it can always be broadcast.
 MAX_BITS = 20
@@ -126,6 +126,5 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     That holds for repeated rows and null ids too.
     """
-    rows = with_row_key(docs, id_col)
-    gone = exact_duplicates(rows, "_row", text_col).filter("NOT kept")
-    return without_rows(rows, gone).select(docs.columns)
+    rows = with_row_key(docs, id_col, text_col)
+    return one_of_each(rows, exact_duplicates(rows, "_row", text_col)).select(docs.columns)

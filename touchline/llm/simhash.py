@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.tables import documents, stored, with_row_key, without_rows
+from touchline.llm.tables import documents, one_of_each, stored, with_row_key
 
 BITS = 64
 SEED = 42
@@ -99,6 +99,6 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each group, that with the smallest id; repeated rows count as copies."""
-    rows = with_row_key(docs, id_col)
-    gone = near_duplicates(rows, id_col="_row", text_col=text_col, **options).filter("doc_id != component_id")
-    return without_rows(rows, gone).select(docs.columns)
+    rows = with_row_key(docs, id_col, text_col)
+    found = near_duplicates(rows, id_col="_row", text_col=text_col, **options)
+    return one_of_each(rows, found.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))).select(docs.columns)

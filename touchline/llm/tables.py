@@ -37,20 +37,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/touchline/llm/{uuid.uuid4().hex}/{name}"
 
 
-def with_row_key(docs: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` stored with ``_row``, which tells repeated rows apart.
+def with_row_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``_row``, which only rows of equal id and text share.
 
-    Keys sort by id, null last, and then by the number ``_row.n``.
+    Keys sort by id, null last.
     """
-    number = F.monotonically_increasing_id()
-    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), number.alias("n"))
-    return stored(docs.withColumn("_row", key), "rows")
+    text = F.xxhash64(F.col(text_col))
+    return docs.withColumn("_row", F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), text.alias("text")))
 
 
-def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
-    """``rows`` less those whose key is a ``doc_id`` of ``gone``, and without the keys."""
-    numbers = gone.select(F.col("doc_id.n").alias("_n"))
-    return rows.withColumn("_n", F.col("_row.n")).join(numbers, "_n", "left_anti").drop("_n", "_row")
+def one_of_each(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """``rows`` with a key that ``kept(doc_id, kept)`` keeps, each key once, without the keys.
+
+    Only keys are stored, so texts are not written again.
+    """
+    keys = stored(kept.groupBy(F.col("doc_id").alias("_row")).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")), "keys")
+    gone, repeated = (stored(keys.filter(c).select("_row"), name) for c, name in (("NOT kept", "gone"), ("kept AND n > 1", "repeated")))
+    single = rows.join(gone.unionByName(repeated), "_row", "left_anti")
+    again = rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(again).drop("_row")
 
 
 @contextmanager
