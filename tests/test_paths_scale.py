@@ -37,3 +37,12 @@ def test_journeys_take_their_part_of_one_ordered_path(busy):
     assert "run_at" not in journeys._jdf.queryExecution().optimizedPlan().toString()
     found = {r.lead_id: (r.touches, r.path) for r in journeys.collect()}
     assert found == {f"l{i}": (2 * i + 1, [f"{'abc'[j % 3]}/cpc/(none)" for j in range(i + 1)]) for i in range(450)}
+
+
+def test_long_paths_are_ranked_by_hash(spark):
+    rows = [("v1", ["b"], 5, 142), ("v2", ["a", "c"], 5, 142), ("v3", ["a", "b"], None, 142), ("v4", ["a", "b"], 1, 142), ("v5", ["z"], 9, 1)]
+    journeys = spark.createDataFrame(rows, "visitor_id string, path array<string>, amount long, status_id long")
+    top = paths.top_conversion_paths(journeys, 2)
+    grouped = re.findall(r"Aggregate \[(.*?)\]", top._jdf.queryExecution().optimizedPlan().toString())
+    assert not any(g.startswith("path#") for g in grouped)
+    assert [tuple(r) for r in top.collect()] == [(1, ["a", "b"], 2, 1), (2, ["a", "c"], 1, 5)]
