@@ -46,3 +46,12 @@ def test_long_paths_are_ranked_by_hash(spark):
     grouped = re.findall(r"Aggregate \[(.*?)\]", top._jdf.queryExecution().optimizedPlan().toString())
     assert not any(g.startswith("path#") for g in grouped)
     assert [tuple(r) for r in top.collect()] == [(1, ["a", "b"], 2, 1), (2, ["a", "c"], 1, 5)]
+
+
+@pytest.mark.parametrize("model", ["time_decay_attribution"])
+def test_credit_reads_visits_once(busy, model):
+    credit = getattr(paths, model)(*busy)
+    assert visit_reads(credit) == 1
+    rows = credit.collect()
+    assert sum(r.credited_leads for r in rows) == pytest.approx(450)
+    assert sum(r.credited_revenue for r in rows) == pytest.approx(4500)
