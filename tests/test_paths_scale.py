@@ -48,7 +48,7 @@ def test_long_paths_are_ranked_by_hash(spark):
     assert [tuple(r) for r in top.collect()] == [(1, ["a", "b"], 2, 1), (2, ["a", "c"], 1, 5)]
 
 
-@pytest.mark.parametrize("model", ["time_decay_attribution", "position_based_attribution"])
+@pytest.mark.parametrize("model", ["linear_attribution", "time_decay_attribution", "position_based_attribution"])
 def test_credit_reads_visits_once(busy, model):
     credit = getattr(paths, model)(*busy)
     assert visit_reads(credit) == 1
