@@ -55,3 +55,11 @@ def test_credit_reads_visits_once(busy, model):
     rows = credit.collect()
     assert sum(r.credited_leads for r in rows) == pytest.approx(450)
     assert sum(r.credited_revenue for r in rows) == pytest.approx(4500)
+
+
+def test_latest_click_sorts_no_visits(busy):
+    found = paths.lead_last_paid_click_asof(*busy)
+    assert "slot" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.lead_id: r.visit_date for r in found.collect()} == {
+        f"l{i}": START + dt.timedelta(minutes=4 * i) for i in range(450)
+    }
