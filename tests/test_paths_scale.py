@@ -8,6 +8,7 @@ import re
 import pytest
 
 from touchline.operators import paths
+from touchline.plans import models
 from touchline.sources.schemas import LEADS_SCHEMA, SESSIONS_SCHEMA
 
 START = dt.datetime(2024, 3, 1)
@@ -63,3 +64,10 @@ def test_latest_click_sorts_no_visits(busy):
     assert {r.lead_id: r.visit_date for r in found.collect()} == {
         f"l{i}": START + dt.timedelta(minutes=4 * i) for i in range(450)
     }
+
+
+def test_visitor_features_copy_no_visits(busy):
+    features = models.visitor_features(busy[0])
+    assert "Expand" not in features._jdf.queryExecution().optimizedPlan().toString()
+    row = features.first()
+    assert (row.visits, row.active_days, row.sources, row.pages, row.span_days) == (1800, 2, 3, 900, 1)

@@ -152,19 +152,19 @@ def lead_win_propensity(
 
 def visitor_features(sessions: DataFrame, media: Iterable[str] = PAID_MEDIA) -> DataFrame:
     """Per visitor: visit counts, paid share, active days, sources, span and recency of activity."""
-    # Each distinct count below copies its input rows, so visits are added up before.
-    visits = sessions.groupBy("visitor_id", day_of("visit_date").alias("day"), "source", "landing_page").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(is_paid("medium", media)).alias("n_paid"),
-    )
-    per_visitor = visits.groupBy("visitor_id").agg(
-        F.sum("n").cast("double").alias("visits"),
-        F.sum("n_paid").cast("double").alias("paid_visits"),
-        F.countDistinct("day").cast("double").alias("active_days"),
-        F.countDistinct("source").cast("double").alias("sources"),
-        F.countDistinct("landing_page").cast("double").alias("pages"),
-        F.min("day").alias("_first"),
-        F.max("day").alias("_last"),
+    # Days and sources are few per visitor, so they travel as small sets.  Pages can be many:
+    # they are counted apart, which copies no visit for the other counts.
+    day = day_of("visit_date")
+    activity = sessions.groupBy("visitor_id").agg(
+        F.count(F.lit(1)).cast("double").alias("visits"),
+        F.count_if(is_paid("medium", media)).cast("double").alias("paid_visits"),
+        F.size(F.collect_set(day)).cast("double").alias("active_days"),
+        F.size(F.collect_set("source")).cast("double").alias("sources"),
+        F.min(day).alias("_first"),
+        F.max(day).alias("_last"),
     )
+    pages = sessions.groupBy("visitor_id").agg(F.countDistinct("landing_page").cast("double").alias("pages"))
+    per_visitor = activity.join(pages, "visitor_id")
     return per_visitor.select(
         "visitor_id",
         "visits",
@@ -284,12 +284,13 @@ def daily_revenue_forecast(leads: DataFrame, horizon: int = 14, won_status: int
 
 
 def visitor_segments(
-    spark: SparkSession, sessions: DataFrame, leads: DataFrame, k: int = 4, media: Iterable[str] = PAID_MEDIA
+    spark: SparkSession, sessions: DataFrame, leads: DataFrame, root: str, k: int = 4, media: Iterable[str] = PAID_MEDIA
 ) -> DataFrame:
     """Assign every visitor to one of ``k`` behaviour segments (k-means on scaled features).
 
     Features: visits, paid share, active days, distinct sources, activity span, leads and
-    won leads, log-scaled where counts are heavy-tailed.
+    won leads, log-scaled where counts are heavy-tailed.  They are stored under ``root`` once,
+    as scaling, clustering and the assignment each read them.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
@@ -301,14 +302,14 @@ def visitor_segments(
         F.count(F.when(is_won("status_id"), F.lit(1))).cast("double").alias("won_leads"),
     )
     features = visits.join(lead_counts, on="visitor_id", how="left").na.fill(0.0, ["leads", "won_leads"])
-    logged = features.select(
+    logged = _stored(spark, features.select(
         "visitor_id",
         *[F.log1p(c).alias(f"log_{c}") for c in ("visits", "active_days", "sources", "span_days", "leads", "won_leads")],
         "paid_share",
         "visits",
         "leads",
         "won_leads",
-    )
+    ), root)
     cols = ["log_visits", "log_active_days", "log_sources", "log_span_days", "log_leads", "log_won_leads", "paid_share"]
     pipeline = Pipeline(
         stages=[
