@@ -8,7 +8,7 @@ import re
 import pytest
 
 from touchline.operators import paths
-from touchline.plans import models
+from touchline.plans import insights, models
 from touchline.sources.schemas import LEADS_SCHEMA, SESSIONS_SCHEMA
 
 START = dt.datetime(2024, 3, 1)
@@ -66,6 +66,12 @@ def test_latest_click_sorts_no_visits(busy):
     }
 
 
+def test_weekly_source_mix_sorts_no_visits(busy):
+    mix = insights.lead_source_mix_weekly(*busy)
+    assert "slot" not in mix._jdf.queryExecution().optimizedPlan().toString()
+    assert mix.count() > 0
+
+
 def test_visitor_features_copy_no_visits(busy):
     features = models.visitor_features(busy[0])
     assert "Expand" not in features._jdf.queryExecution().optimizedPlan().toString()
