@@ -81,3 +81,28 @@ def test_click_patterns_match_a_plain_count(spark, tmp_path):
     found = audiences.frequent_click_patterns(journeys, stored, min_share=0.1).collect()
     assert len(expected) > 15 and {(tuple(r.pattern), r.buyers, r.visitors) for r in found} == expected
     assert all(r.win_share == r.buyers / r.visitors for r in found)
+
+
+def test_click_patterns_do_not_copy_paths(spark, tmp_path):
+    """One visitor's path is far longer than all others; the paths are made up for the test."""
+    columns = {}
+
+    def stored(df, name):
+        columns[name] = df.columns
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    rows = [("busy", ["a", "b", "c"] * 20_000, 142)] + [(f"v{i}", ["a", "c", "a"], 142) for i in range(5)]
+    journeys = spark.createDataFrame(rows, "visitor_id string, path array<string>, status_id long")
+    found = {tuple(r.pattern): r.buyers for r in audiences.frequent_click_patterns(journeys, stored, 0.1).collect()}
+    assert found == {p: 6 for p in [("a",), ("c",), ("a", "a"), ("a", "c"), ("c", "a"), ("a", "c", "a")]}
+    assert "grown_3" in columns and not any("path" in c for name, c in columns.items() if name != "paths")
+
+
+def test_deciding_leads_have_the_longest_paths(spark):
+    """Of each visitor, the latest lead and the latest won one are kept."""
+    rows = [("v", "1", 1, 142), ("v", "2", 2, 142), ("v", "3", 3, 1), ("v", "4", 4, 1), ("w", "5", 1, 142), ("x", "6", None, 142)]
+    leads = spark.createDataFrame(rows, "visitor_id string, lead_id string, day int, status_id long").selectExpr(
+        "visitor_id", "lead_id", "status_id", "0L AS amount", "make_timestamp_ntz(2024, 4, day, 0, 0, 0) AS created_at"
+    )
+    assert sorted(r.lead_id for r in audiences.deciding_leads(leads).collect()) == ["2", "4", "5"]
