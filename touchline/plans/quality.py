@@ -32,14 +32,23 @@ def _count_if(cond, weight: str | None = None):
 UNTRIMMED = r"(?U)^\s|\s$"
 
 
+def _copies_together(sessions: DataFrame) -> DataFrame:
+    """The same rows, spread so that equal ones meet in one task.
+
+    Few visits are repeated, so looking for copies before the shuffle would hold nearly every
+    row of a task's input in memory and save nothing.
+    """
+    return sessions.repartition(*sessions.columns)
+
+
 def sessions_dedup(sessions: DataFrame) -> DataFrame:
     """One row per distinct visit row, comparing all columns exactly (NULLs equal)."""
-    return sessions.dropDuplicates()
+    return _copies_together(sessions).dropDuplicates()
 
 
 def duplicate_sessions_daily(sessions: DataFrame) -> DataFrame:
     """Per visit day: rows, distinct rows over all columns and the repeated remainder."""
-    copies = sessions.groupBy(*sessions.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = _copies_together(sessions).groupBy(*sessions.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         copies.groupBy(day_of("visit_date").alias("visit_day"))
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
