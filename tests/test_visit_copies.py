@@ -18,7 +18,7 @@ def steps(df) -> str:
     return df._jdf.queryExecution().sparkPlan().toString() + df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", [quality.sessions_dedup, quality.duplicate_sessions_daily])
+@pytest.mark.parametrize("report", [quality.sessions_dedup, quality.duplicate_sessions_daily, quality.sessions_quality_report])
 def test_visits_are_shuffled_before_copies_are_looked_for(spark, report):
     df = visits(spark, [("v", "2024-04-01 10:00:00", "a")] * 3 + [("w", None, None)] * 2)
     assert "REPARTITION_BY_COL" in steps(report(df))
