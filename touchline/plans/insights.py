@@ -32,20 +32,30 @@ def _zero():
 def source_traffic_by_period(sessions: DataFrame) -> DataFrame:
     """Visits and distinct visitors per source by day, ISO week (Monday) and month.
 
-    Visits are counted per visitor, source and day first; only these rows are expanded to
-    their three (grain, period_start) labels.
+    Visits are counted per visitor, source and day first.  A visitor counts towards a period on
+    the first of its days there, so its days need not be repeated for every period.
     """
     daily = (
         sessions.where(F.col("visit_date").isNotNull())
         .groupBy("source", "visitor_id", day_of("visit_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     )
-    starts = {"day": F.col("day"), "week": iso_week_start("day"), "month": month_start("day")}
-    periods = F.array(*[F.struct(F.lit(g).alias("grain"), d.alias("period_start")) for g, d in starts.items()])
+    starts = {"day": lambda d: F.col(d), "week": iso_week_start, "month": month_start}
+    previous = F.lag("day").over(Window.partitionBy("source", "visitor_id").orderBy("day"))
+    per_day = daily.withColumn("previous", previous).groupBy("source", "day").agg(
+        F.sum("n").alias("visits"),
+        *[
+            F.count(F.when(~start("previous").eqNullSafe(start("day")), F.col("visitor_id"))).alias(f"new_in_{grain}")
+            for grain, start in starts.items()
+        ],
+    )
+    periods = F.array(*[
+        F.struct(F.lit(grain).alias("grain"), start("day").alias("period_start"), F.col(f"new_in_{grain}").alias("visitors"))
+        for grain, start in starts.items()
+    ])
     return (
-        daily.select("source", "visitor_id", "n", F.inline(periods))
-        .groupBy("source", "grain", "period_start", "visitor_id").agg(F.sum("n").alias("n"))
+        per_day.select("source", "visits", F.inline(periods))
         .groupBy("source", "grain", "period_start")
-        .agg(F.sum("n").alias("visits"), F.count("visitor_id").alias("visitors"))
+        .agg(F.sum("visits").alias("visits"), F.sum("visitors").alias("visitors"))
     )
 
 
