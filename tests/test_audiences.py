@@ -106,3 +106,43 @@ def test_deciding_leads_have_the_longest_paths(spark):
         "visitor_id", "lead_id", "status_id", "0L AS amount", "make_timestamp_ntz(2024, 4, day, 0, 0, 0) AS created_at"
     )
     assert sorted(r.lead_id for r in audiences.deciding_leads(leads).collect()) == ["2", "4", "5"]
+
+
+def test_lookalikes_of_large_and_small_sets(spark, tmp_path):
+    """Visitors with 1 to 40 pages, close to each other or not; all are made up for the test."""
+    pick, traits = random.Random(7), {}
+    for v in range(300):
+        if v % 3 and traits:
+            pages = {p for p in traits[pick.choice(sorted(traits))] if pick.random() < 0.8} | {pick.randrange(60)}
+        else:
+            pages = set(pick.sample(range(60), pick.choice([1, 2, 3, 5, 8, 12, 20, 40])))
+        traits[f"v{v:03}"] = pages
+    buyers = {v for i, v in enumerate(traits) if i % 2}
+    sessions = spark.createDataFrame([(v, f"/{p}") for v, pages in traits.items() for p in pages], "visitor_id string, landing_page string")
+    for c in ("source", "medium", "campaign"):
+        sessions = sessions.selectExpr("*", f"CAST(NULL AS STRING) AS {c}")
+    leads = spark.createDataFrame([(v, 142) for v in buyers], "visitor_id string, status_id long")
+    # All share the empty UTM, which counts as one more trait.
+    expected = {}
+    for v in traits.keys() - buyers:
+        best = min((-(len(traits[v] & traits[b]) + 1) / (len(traits[v] | traits[b]) + 1), b) for b in buyers)
+        if -best[0] >= 0.25:
+            expected[v] = (pytest.approx(-best[0]), best[1])
+
+    def stored(df, name):
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    found = audiences.lookalike_visitors(sessions, leads, min_traits=2, min_similarity=0.25, stored=stored).collect()
+    assert len(expected) > 100 and {r.visitor_id: (r.similarity, r.buyer_id) for r in found} == expected
+
+
+def test_few_lookalikes_are_compared(spark):
+    """Sets of common traits only: nearly all share one, but under a third share a key; made up for the test."""
+    pick = random.Random(3)
+    sets = [sorted(pick.sample(range(24), 8)) for _ in range(400)]
+    rows = spark.createDataFrame([(i, s, 8, 6) for i, s in enumerate(sets)], "set long, traits array<long>, size int, needed int")
+    keys = audiences._by_rare_traits(rows).select("set", "key")
+    compared = {(r[0], r[1]) for r in keys.join(keys.withColumnRenamed("set", "other"), "key").select("set", "other").where("set < other").collect()}
+    alike = {(i, j) for i, j in combinations(range(400), 2) if len(set(sets[i]) & set(sets[j])) >= 6}
+    assert len(alike) > 100 and alike <= compared and len(compared) < 400 * 399 / 2 / 3
