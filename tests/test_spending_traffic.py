@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -13,6 +14,7 @@ from tests.fixtures import write_fixture
 from touchline import jobs
 from touchline.plans import spending, traffic
 from touchline.sources.schemas import LEADS_SCHEMA, SESSIONS_SCHEMA
+from touchline.sources.tables import Tables
 
 
 def plain_shifts(y, shortest):
@@ -76,6 +78,14 @@ def test_costs_add_up_to_the_spend(spark, tmp_path):
     assert tuple(spark.read.parquet(str(tmp_path / "unassigned_spend")).first()) == (40.0, 75.25)
 
 
+def test_click_costs_shuffle_no_pages(spark, sf_small, capsys):
+    """Pages can be thousands of characters long."""
+    t = Tables(spark, sf_small)
+    spending.click_costs(t.sessions, t.leads, t.ads()).explain("formatted")
+    moved = re.findall(r"\) Exchange\s*\nInput[^\n]*", capsys.readouterr().out)
+    assert len(moved) > 3 and not any("landing_page" in m for m in moved)
+
+
 def test_tail_of_the_chi_squared_distribution():
     known = {(3.841459, 1): 0.05, (5.991465, 2): 0.05, (7.814728, 3): 0.05, (29.58830, 10): 0.001, (0.0, 4): 1.0}
     for (value, freedom), chance in known.items():

@@ -29,17 +29,22 @@ def click_costs(
     feeds' total.
     """
     key = [*UTM, "date1"]
-    hits = sessions.where(is_paid("medium", media) & F.col("visit_date").isNotNull()).dropDuplicates().select(
-        "visitor_id", "visit_date", *[F.col(v).alias(u) for v, u in zip(VISIT_UTM, UTM)], day_of("visit_date").alias("date1")
-    )
+    # Repeated visits are told by 128 bits of hashes, as pages can be long.
+    texts = [x for c in ("landing_page", "content") for x in (F.col(c).isNull(), F.col(c))]
+    hits = sessions.where(is_paid("medium", media) & F.col("visit_date").isNotNull()).select(
+        "visitor_id", "visit_date", *[F.col(v).alias(u) for v, u in zip(VISIT_UTM, UTM)], day_of("visit_date").alias("date1"),
+        F.xxhash64(*texts).alias("text1"), F.xxhash64(F.lit("text"), *texts).alias("text2"),
+    ).distinct().drop("text1", "text2")
     per_day = hits.groupBy(*key).agg(F.count(F.lit(1)).alias("day_clicks"))
     spend = daily_spend(feeds).join(per_day, key, "left")
     unclicked = spend.where("day_clicks IS NULL").agg(F.sum("daily_spent").cast("double").alias("cost"))
 
     # Backwards in time, the last lead seen is the next one after a click.  Only visitors with a
     # lead need that; buckets of an hour keep a busy visitor's clicks in many tasks.
-    with_lead = leads.select("visitor_id").distinct()
-    clicks = hits.join(with_lead, "visitor_id", "left_semi").withColumnRenamed("visit_date", "ts")
+    # A semi join would be moved before the search for repeated visits and shuffle their pages.
+    with_lead = leads.select("visitor_id").distinct().withColumn("with_lead", F.lit(True))
+    known = hits.join(with_lead, "visitor_id", "left")
+    clicks = known.where("with_lead").drop("with_lead").withColumnRenamed("visit_date", "ts")
     first = leads.where("created_at IS NOT NULL").groupBy("visitor_id", F.col("created_at").alias("ts")).agg(F.min("lead_id").alias("lead"))
     events = clicks.unionByName(first, allowMissingColumns=True).withColumn("back", -epoch_micros("ts"))
     events = events.withColumn("hour", F.floor(F.col("back") / 3_600_000_000)).withColumn(
@@ -47,7 +52,7 @@ def click_costs(
     )
     charged = running_max(events, "visitor_id", "hour", [F.asc("back"), F.asc_nulls_last("lead")], "here", "next")
     led = charged.where("date1 IS NOT NULL").groupBy(F.col("next.lead").alias("lead_id"), *key).agg(F.count(F.lit(1)).alias("clicks"))
-    alone = hits.join(with_lead, "visitor_id", "left_anti").groupBy(*key).agg(F.count(F.lit(1)).alias("clicks"))
+    alone = known.where("with_lead IS NULL").groupBy(*key).agg(F.count(F.lit(1)).alias("clicks"))
     share = F.col("clicks") * F.col("daily_spent") / F.col("day_clicks")
     rated = spend.where("day_clicks IS NOT NULL").select(*key, "daily_spent", "day_clicks")
     costs = (
