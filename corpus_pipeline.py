@@ -7,23 +7,19 @@ sources' weights and encoded.  Every stage works on all that the one before it k
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.llm.exact_dedup import drop_exact_duplicates
 from touchline.llm.mixing import mixed_documents
 from touchline.llm.queries import TOXIC_FROM, digest_tokens, tokenizer_file
 from touchline.llm.simhash import drop_near_duplicates
 from touchline.llm.tables import read_table, stored
-from touchline.llm.toxicity import score_toxicity, train_toxicity
+from touchline.llm.toxicity import drop_toxic_documents, labelled_texts, train_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model trained on all labels scores as toxic."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scores = stored(score_toxicity(docs, model), "scores")
-    toxic = scores.filter(F.col("score") >= TOXIC_FROM).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    model = train_toxicity(labelled_texts(docs, read_table(spark, data_dir, "labels")))
+    return drop_toxic_documents(docs, model, TOXIC_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.llm.tables import read_table
-from touchline.llm.toxicity import DECAY, LENGTH, LandmarkKernel, _codes, score_toxicity, subsequence_kernel, train_toxicity
+from touchline.llm.toxicity import (
+    DECAY, LENGTH, LandmarkKernel, ToxicityModel, _codes, drop_toxic_documents, labelled_texts, score_toxicity,
+    subsequence_kernel, train_toxicity,
+)
 
 from .rows import ODD, prose, table
 
@@ -78,3 +81,37 @@ def test_odd_rows_and_missing_classes(spark):
     one_class = train_toxicity(docs.filter("toxic = 0"))
     assert score_toxicity(docs, one_class).filter("score > 0.01").count() == 0
     assert score_toxicity(docs.limit(0), train_toxicity(docs.limit(0))).count() == 0
+
+
+def test_ids_with_a_toxic_text_are_dropped(spark):
+    """The insult is made up for the test."""
+    texts = ["all is well", "what a blurgwit", None, "fine", "a blurgwit again", "also fine", "blurgwit"]
+    ids = [0, 1, 2, 3, 3, None, None]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    model = ToxicityModel(["blurgwit"], np.array([20.0]), -5.0)
+    left = drop_toxic_documents(docs, model, 0.3)
+    assert left.columns == docs.columns
+    # Of id 3 one text is toxic, so both rows go; rows without an id stay.
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in left.collect()) == [
+        (False, 0, "all is well"), (False, 2, ""), (True, 0, "also fine"), (True, 0, "blurgwit")
+    ]
+
+
+def test_texts_are_not_shuffled_to_meet_labels_or_scores(spark, capsys):
+    docs = table(spark, [prose(i, 20) for i in range(3000)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4k")
+    try:
+        used = labelled_texts(docs, labels, sample=100)
+        left = drop_toxic_documents(docs, ToxicityModel(["blurgwit"], np.array([20.0]), -5.0), 0.3)
+        capsys.readouterr()
+        used.explain()
+        left.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.set(setting, before)
+    first = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(100)
+    assert sorted(used.collect()) == sorted(docs.join(first, "doc_id").select("doc_id", "text", "toxic").collect())
+    assert left.count() == 3000

@@ -25,7 +25,7 @@ from touchline.llm.sharding import balanced_shards
 from touchline.llm.simhash import near_duplicates
 from touchline.llm.spans import count_kind, span_list
 from touchline.llm.tables import read_table, scratch_path, stored
-from touchline.llm.toxicity import score_toxicity, train_toxicity
+from touchline.llm.toxicity import labelled_texts, score_toxicity, train_toxicity
 from touchline.llm.whitening import whiten_embeddings
 
 TOXIC_FROM = 0.3
@@ -107,7 +107,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from three quarters of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
     labels = read_table(spark, data_dir, "labels").filter(~held_out)
-    model = train_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = train_toxicity(labelled_texts(docs, labels))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )

@@ -13,12 +13,12 @@ close to it.  Landmarks are the words that set toxic training texts apart.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.tables import documents, stored
@@ -35,6 +35,8 @@ CHANCE, DISGUISED = 0.25, 0.4
 # Words that lack more of a landmark's letters are other words, not disguises.
 SHARED = 0.75
 CACHE_WORDS = 400_000
+# Labelled rows that a machine is trained on, at most.
+SAMPLE = 8000
 # Letters spelled out one by one, as in "i d i o t".
 SPELLED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\S)")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -219,8 +221,25 @@ def _fit_sigmoid(f: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def _sampled_ids(labelled: DataFrame, sample: int) -> DataFrame:
+    """The ids of the ``sample`` labelled rows with the smallest hash of their id."""
+    mixed = labelled.filter("toxic IS NOT NULL").select("doc_id", F.xxhash64("doc_id").alias("mix"))
+    return mixed.orderBy("mix", "doc_id").limit(sample).select("doc_id").distinct()
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """``(doc_id, text, toxic)`` of the rows that :func:`train_toxicity` uses of ``docs``.
+
+    They are chosen by id before any text is read, so no text is shuffled to meet its label.
+    """
+    labels = labels.select("doc_id", "toxic")
+    ids = stored(_sampled_ids(docs.select("doc_id").join(labels, "doc_id"), sample), "sampled_ids")
+    used = labels.join(F.broadcast(ids), "doc_id").distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(used), "doc_id")
+
+
 def train_toxicity(
-    labelled: DataFrame, landmarks: int = 32, sample: int = 8000, cost: float = 1.0
+    labelled: DataFrame, landmarks: int = 32, sample: int = SAMPLE, cost: float = 1.0
 ) -> ToxicityModel:
     """Fit the machine to ``labelled(doc_id, text, toxic)``.
 
@@ -228,12 +247,8 @@ def train_toxicity(
     a label are left out.  Without both classes in them every text scores the share of toxic
     rows.
     """
-    chosen = (
-        labelled.filter("toxic IS NOT NULL").select("doc_id", F.xxhash64("doc_id").alias("mix"))
-        .orderBy("mix", "doc_id").limit(sample)
-    )
     texts = stored(
-        labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
+        labelled.join(F.broadcast(_sampled_ids(labelled, sample)), "doc_id")
         .select("text", F.xxhash64("text").alias("text_key"), F.col("toxic").cast("int").alias("toxic"))
         .filter("text IS NOT NULL AND toxic IS NOT NULL").distinct(),
         "training",
@@ -269,14 +284,7 @@ def train_toxicity(
     return ToxicityModel(names, weights * slope, float(bias * slope + offset))
 
 
-def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``(doc_id, score)`` for every row, from 0 to 1; higher is likelier toxic.
-
-    A null text counts as empty and scores as a text without any close word does.  An empty
-    table gives an empty result.
-    """
+def _scorer(model: ToxicityModel) -> Callable[[str], Column]:
     weights, bias, landmarks = model.weights, model.bias, model.landmarks
 
     @F.pandas_udf("double")
@@ -289,4 +297,32 @@ def score_toxicity(
                 out.append(1 / (1 + np.exp(-np.clip(values @ weights + bias, -30, 30))))
             yield pd.Series(np.concatenate(out))
 
-    return documents(docs, id_col, text_col).select("doc_id", score("text").alias("score"))
+    return score
+
+
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``(doc_id, score)`` for every row, from 0 to 1; higher is likelier toxic.
+
+    A null text counts as empty and scores as a text without any close word does.  An empty
+    table gives an empty result.
+    """
+    return documents(docs, id_col, text_col).select("doc_id", _scorer(model)("text").alias("score"))
+
+
+def drop_toxic_documents(
+    docs: DataFrame, model: ToxicityModel, toxic_from: float, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` without the ids that have a text scoring ``toxic_from`` or more.
+
+    Rows are dropped where they are scored, so texts are not shuffled to meet their scores.
+    Only ids that come more than once are looked up, as another of their texts may be toxic.
+    Rows without an id stay.
+    """
+    repeated = stored(docs.groupBy(id_col).count().filter("count > 1").select(id_col), "repeated_ids")
+    again = score_toxicity(docs.join(repeated, id_col, "left_semi"), model, id_col, text_col)
+    toxic = stored(again.filter(F.col("score") >= toxic_from).select(F.col("doc_id").alias(id_col)).distinct(), "toxic_ids")
+    score = _scorer(model)(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    clean = docs.filter(F.col(id_col).isNull() | (score < toxic_from))
+    return clean.join(toxic, id_col, "left_anti").select(docs.columns)
