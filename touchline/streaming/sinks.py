@@ -62,10 +62,12 @@ class KeyedTable:
             both = both.unionByName(touched.withColumn("_new", F.lit(False)))
         # Deleted keys stay as marks, so an older row that comes late can't bring them back.
         payload = [c for c in arrived.columns if c not in (*self.keys, "_bucket")]
-        merged = both.groupBy("_bucket", *self.keys).agg(
+        # Ranges of buckets and keys serve both the merge and the write, so rows are shuffled once.
+        ranged = both.repartitionByRange("_bucket", *self.keys)
+        merged = ranged.groupBy("_bucket", *self.keys).agg(
             F.max_by(F.struct(*payload), F.struct(*self.newest, "_new")).alias("_row")
         ).select("_bucket", *self.keys, "_row.*")
-        merged.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(self._staged)
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(self._staged)
         self._mark(spark, "ready", batch)
         self.finish_batch(spark, batch)
 
