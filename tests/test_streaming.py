@@ -63,6 +63,18 @@ def staged_stream(spark, odd, name, schema, tmp_path):
     return landing, files, lambda: stream_table(spark, landing, schema, max_files_per_trigger=1)
 
 
+def test_streamed_visits_are_dealt_out_by_day(spark, odd, tmp_path):
+    """Tasks that write whole days have parts of a size of their own, not that of the files read."""
+    landing, files, _ = staged_stream(spark, odd, "sessions", SESSIONS_SCHEMA, tmp_path)
+    release(files, landing)
+    target = str(tmp_path / "out")
+    streams.start_ingest_sessions(stream_table(spark, landing, SESSIONS_SCHEMA), target, str(tmp_path / "ckpt")).awaitTermination()
+    files_of_day = spark.read.parquet(target).select("visit_day", F.input_file_name()).distinct().groupBy("visit_day").count()
+    assert files_of_day.agg(F.max("count")).first()[0] == 1
+    sessions = spark.read.parquet(os.path.join(odd, "sessions.parquet"))
+    assert same(spark.read.parquet(target).select(sessions.columns), sessions)
+
+
 def test_daily_visits_restart(spark, odd, tmp_path):
     landing, files, stream = staged_stream(spark, odd, "sessions", SESSIONS_SCHEMA, tmp_path)
     target, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")

@@ -36,9 +36,10 @@ def start_ingest_sessions(
     """Append every arriving visit row to the visits table, partitioned by visit day.
 
     The file sink records committed files in its log, so a replayed micro-batch is not
-    appended twice; repeats in the source stay repeats.
+    appended twice; repeats in the source stay repeats.  The writer sorts a task's rows by day,
+    so they are first dealt out by day in parts of moderate size, whatever size the files have.
     """
-    out = sessions.withColumn("visit_day", day_of("visit_date"))
+    out = sessions.withColumn("visit_day", day_of("visit_date")).hint("rebalance", "visit_day")
     writer = out.writeStream.format("parquet").option("path", target).partitionBy("visit_day").outputMode("append")
     return _start(writer, checkpoint, available_now)
 
